@@ -57,30 +57,43 @@ def read_hourly(ctx: JobContext) -> DataFrame:
     return ctx.warehouse.read("hourly_revenue", HOURLY_TABLE_SCHEMA).select("sale_hour", "total_revenue")
 
 
-def build_daily_revenue(ctx: JobContext) -> DataFrame:
-    daily_table(ctx, revenue_ops.daily_revenue(ctx.events))
+def build_daily_revenue(ctx: JobContext, events: DataFrame | None = None) -> DataFrame:
+    daily_table(ctx, revenue_ops.daily_revenue(ctx.events if events is None else events))
     return read_daily(ctx)
 
 
-def build_hourly_revenue(ctx: JobContext) -> DataFrame:
-    hourly_table(ctx, revenue_ops.hourly_revenue(ctx.events))
+def build_hourly_revenue(ctx: JobContext, events: DataFrame | None = None) -> DataFrame:
+    hourly_table(ctx, revenue_ops.hourly_revenue(ctx.events if events is None else events))
     return read_hourly(ctx)
 
 
-def build_product_kpis(ctx: JobContext) -> DataFrame:
-    return ctx.warehouse.write_full(product_ops.product_kpis(ctx.events, ctx.products), "product_kpis")
+def build_product_kpis(ctx: JobContext, events: DataFrame | None = None) -> DataFrame:
+    events = ctx.events if events is None else events
+    return ctx.warehouse.write_full(product_ops.product_kpis(events, ctx.products), "product_kpis")
 
 
-def build_product_health_score(ctx: JobContext, kpis: DataFrame) -> DataFrame:
+def build_product_health_score(ctx: JobContext, kpis: DataFrame, events: DataFrame | None = None) -> DataFrame:
     """Score from this run's stored KPIs; the metrics are staged before ranking."""
-    metrics = ctx.warehouse.stage(product_ops.health_metrics(kpis, ctx.events), "health_metrics")
+    events = ctx.events if events is None else events
+    metrics = ctx.warehouse.stage(product_ops.health_metrics(kpis, events), "health_metrics")
     scored = product_ops.product_health_score(metrics)
     stored = ctx.warehouse.write_full(scored, "product_health_score")
     return stored.orderBy(F.desc("health_score"))
 
 
-def build_trending_score(ctx: JobContext) -> DataFrame:
-    return ctx.warehouse.write_full(product_ops.trending_score(ctx.events, ctx.products), "trending_score")
+def build_trending_score(ctx: JobContext, events: DataFrame | None = None) -> DataFrame:
+    events = ctx.events if events is None else events
+    return ctx.warehouse.write_full(product_ops.trending_score(events, ctx.products), "trending_score")
+
+
+def rebuild_product_tables(ctx: JobContext, events: DataFrame) -> dict[str, int]:
+    """Replace product_kpis, product_health_score (from this run's KPIs) and trending_score."""
+    kpis = build_product_kpis(ctx, events)
+    return {
+        "product_kpis": kpis.count(),
+        "product_health_score": build_product_health_score(ctx, kpis, events).count(),
+        "trending_score": build_trending_score(ctx, events).count(),
+    }
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +132,7 @@ def write_all_models(ctx: JobContext) -> DataFrame:
     counts = {}
     counts["daily_revenue"] = build_daily_revenue(ctx).count()
     counts["hourly_revenue"] = build_hourly_revenue(ctx).count()
-    kpis = build_product_kpis(ctx)
-    counts["product_kpis"] = kpis.count()
-    counts["product_health_score"] = build_product_health_score(ctx, kpis).count()
-    counts["trending_score"] = build_trending_score(ctx).count()
+    counts.update(rebuild_product_tables(ctx, ctx.events))
     return table_counts(ctx.spark, counts)
 
 

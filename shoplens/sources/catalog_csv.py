@@ -23,11 +23,17 @@ _CSV_OPTIONS = {
 }
 
 
+# An unquoted empty field is null and a quoted "" is the empty string.  The
+# reader's null marker is set to NUL so the empty string is not mistaken for it.
+_READ_NULL_MARKER = "\u0000"
+
+
 def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load catalog CSV against the fixed schema; a missing path raises before anything is written."""
     return (
         spark.read.schema(PRODUCT_SCHEMA)
         .options(**_CSV_OPTIONS)
+        .option("nullValue", _READ_NULL_MARKER)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
