@@ -23,14 +23,20 @@ mean with zero width; below two full seasons the season is dropped.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The per-series fit and forecast functions travel to the Python workers by
+# value, so executors need NumPy and pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STEPS = {"day": "1 day", "hour": "1 hour"}
 STEP_MICROS = {"day": 86_400_000_000, "hour": 3_600_000_000}
 Z_95 = 1.959963984540054

@@ -1,8 +1,10 @@
 """The five derived tables and the revenue and product reports built beside them.
 
 ``daily_revenue`` and ``hourly_revenue`` are stored partitioned by a coarse
-bucket (month of the day, day of the hour) so that incremental refreshes
-rewrite only the partitions they touch.
+bucket (the year of a day, the month of an hour) so that incremental
+refreshes rewrite only the partitions they touch.  The tables hold one row
+per day or hour whatever the event volume, so coarse buckets keep them to a
+handful of files and partition folders.
 """
 
 from __future__ import annotations
@@ -19,34 +21,38 @@ DAILY_TABLE_SCHEMA = T.StructType(
     [
         T.StructField("sale_date", T.DateType()),
         T.StructField("total_revenue", T.DoubleType()),
-        T.StructField("sale_month", T.DateType()),
+        T.StructField("sale_year", T.DateType()),
     ]
 )
 HOURLY_TABLE_SCHEMA = T.StructType(
     [
         T.StructField("sale_hour", T.TimestampType()),
         T.StructField("total_revenue", T.DoubleType()),
-        T.StructField("sale_date", T.DateType()),
+        T.StructField("sale_month", T.DateType()),
     ]
 )
 
 
 def with_daily_bucket(df: DataFrame) -> DataFrame:
-    """Add the storage partition of a daily row: the first day of its month."""
-    return df.withColumn("sale_month", F.trunc("sale_date", "month"))
+    """Add the storage partition of a daily row: the first day of its year."""
+    return df.withColumn("sale_year", F.trunc("sale_date", "year"))
 
 
 def with_hourly_bucket(df: DataFrame) -> DataFrame:
-    """Add the storage partition of an hourly row: its UTC day."""
-    return df.withColumn("sale_date", F.to_date("sale_hour"))
+    """Add the storage partition of an hourly row: the first day of its UTC month."""
+    return df.withColumn("sale_month", F.trunc(F.to_date("sale_hour"), "month"))
 
 
 def daily_table(ctx: JobContext, rows: DataFrame) -> DataFrame:
-    return ctx.warehouse.write_full(with_daily_bucket(rows), "daily_revenue", partition_by=["sale_month"])
+    return ctx.warehouse.write_full(
+        with_daily_bucket(rows), "daily_revenue", partition_by=["sale_year"], one_file_per_partition=True
+    )
 
 
 def hourly_table(ctx: JobContext, rows: DataFrame) -> DataFrame:
-    return ctx.warehouse.write_full(with_hourly_bucket(rows), "hourly_revenue", partition_by=["sale_date"])
+    return ctx.warehouse.write_full(
+        with_hourly_bucket(rows), "hourly_revenue", partition_by=["sale_month"], one_file_per_partition=True
+    )
 
 
 def read_daily(ctx: JobContext) -> DataFrame:

@@ -24,7 +24,6 @@ NOT_JSON = "not_json"
 NOT_OBJECT = "not_object"
 BAD_FIELD = "bad_field"
 
-_INTEGER = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # The JSON types each event field accepts, as VARIANT type names.
 FIELD_TYPES = {
     "event_id": "string",
@@ -41,48 +40,58 @@ FIELD_TYPES = {
 }
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
-def _type_ok(v: Column, name: str, kind: str) -> Column:
-    t = F.schema_of_variant(_field(v, name))
-    absent = t.isNull() | (t == F.lit("VOID"))
-    if kind in ("string", "timestamp"):
-        ok = t == F.lit("STRING")
-    elif kind == "boolean":
-        ok = t == F.lit("BOOLEAN")
-    elif kind == "bigint":
-        ok = t.isin(*_INTEGER)
-    else:
-        ok = t.isin(*_INTEGER, "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
-    return absent | ok
+# VARIANT type names each field accepts (VOID is a JSON null; an absent field has no type).
+_ACCEPTED = {
+    "string": "STRING",
+    "timestamp": "STRING",
+    "boolean": "BOOLEAN",
+    "bigint": "TINYINT|SMALLINT|INT|BIGINT",
+    "double": "TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\\(\\d+,\\d+\\)",
+}
+# Valid JSON whose first non-whitespace character is '{' is an object.
+_OBJECT_TEXT = r"^[ \t\n\r]*\{"
 
 
 def _value(v: Column, name: str, kind: str) -> Column:
     if kind == "timestamp":
-        return F.try_variant_get(v, f"$.{name}", "string").try_cast("timestamp")
+        return F.col("_raw_ts").try_cast("timestamp")
     return F.try_variant_get(v, f"$.{name}", kind)
 
 
 def decode_messages(messages: DataFrame, data: str = "data") -> DataFrame:
-    """Add ``reason`` (null for a good message) and the 11 decoded event columns."""
+    """Add ``reason`` (null for a good message) and the 11 decoded event columns.
+
+    Each expression is evaluated once per row: parse, then one type lookup
+    per known field, then the classification, then the values of good
+    messages, each stage referring to the columns of the one before.
+    """
     parsed = messages.withColumn("_v", F.try_parse_json(F.col(data)))
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    typed = parsed.select(
+        "*",
+        F.coalesce(F.col(data).rlike(_OBJECT_TEXT), F.lit(False)).alias("_object"),
+        F.try_variant_get(v, "$.event_timestamp", "string").alias("_raw_ts"),
+        *[
+            F.coalesce(F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant")), F.lit("VOID")).alias(
+                f"_type_{name}"
+            )
+            for name in FIELD_TYPES
+        ],
+    )
     fields_ok = F.lit(True)
     for name, kind in FIELD_TYPES.items():
-        fields_ok = fields_ok & _type_ok(v, name, kind)
-    raw_ts = F.try_variant_get(v, "$.event_timestamp", "string")
-    fields_ok = fields_ok & (raw_ts.isNull() | raw_ts.try_cast("timestamp").isNotNull())
+        fields_ok = fields_ok & F.col(f"_type_{name}").rlike(f"^(VOID|{_ACCEPTED[kind]})$")
+    raw_ts = F.col("_raw_ts")
+    ts_ok = raw_ts.isNull() | raw_ts.try_cast("timestamp").isNotNull()
     reason = (
         F.when(v.isNull(), F.lit(NOT_JSON))
-        .when(~is_object, F.lit(NOT_OBJECT))
-        .when(~F.coalesce(fields_ok, F.lit(False)), F.lit(BAD_FIELD))
+        .when(~F.col("_object"), F.lit(NOT_OBJECT))
+        .when(~(fields_ok & ts_ok), F.lit(BAD_FIELD))
     )
-    good = reason.isNull()
+    classified = typed.withColumn("reason", reason)
+    good = F.col("reason").isNull()
     decoded = [F.when(good, _value(v, name, kind)).alias(name) for name, kind in FIELD_TYPES.items()]
-    return parsed.select(*[c for c in messages.columns], reason.alias("reason"), *decoded)
+    return classified.select(*[c for c in messages.columns], "reason", *decoded)
 
 
 def good_events(decoded: DataFrame) -> DataFrame:

@@ -83,8 +83,18 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
-    def write_full(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table entirely and return the stored rows."""
+    def write_full(
+        self, df: DataFrame, name: str, partition_by: Sequence[str] = (), one_file_per_partition: bool = False
+    ) -> DataFrame:
+        """Replace a table entirely and return the stored rows.
+
+        ``one_file_per_partition`` suits small tables partitioned by a coarse
+        bucket (revenue per day or hour): rows are first shuffled by the
+        partition columns so each storage partition gets one file instead of
+        one per task.  Large tables keep the tasks' own files.
+        """
+        if partition_by and one_file_per_partition:
+            df = df.repartition(*partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -126,7 +136,7 @@ class Warehouse:
         """
         columns = [f.name for f in schema.fields]
         if not self.exists(name):
-            self.write_full(updates.select(*columns), name, partition_by=[partition_col])
+            self.write_full(updates.select(*columns), name, partition_by=[partition_col], one_file_per_partition=True)
             return self.read(name, schema)
         target = self.read(name, schema)
         touched = updates.select(partition_col).distinct()
@@ -139,7 +149,8 @@ class Warehouse:
         merged = kept.join(keys, cond, "left_anti").select(*columns).unionByName(updates.select(*columns))
         staged = self.stage(merged, name)
         (
-            staged.write.mode("overwrite")
+            staged.repartition(partition_col)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
             .parquet(self.path(name))

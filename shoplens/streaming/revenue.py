@@ -69,9 +69,9 @@ def start_stream_revenue(
 
     totals = running_revenue(decoded_events(messages), grain)
     if grain == "hour":
-        key, part, schema, bucketed = "sale_hour", "sale_date", HOURLY_TABLE_SCHEMA, with_hourly_bucket
+        key, part, schema, bucketed = "sale_hour", "sale_month", HOURLY_TABLE_SCHEMA, with_hourly_bucket
     else:
-        key, part, schema, bucketed = "sale_date", "sale_month", DAILY_TABLE_SCHEMA, with_daily_bucket
+        key, part, schema, bucketed = "sale_date", "sale_year", DAILY_TABLE_SCHEMA, with_daily_bucket
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         warehouse.upsert(bucketed(batch), table, [key], part, schema)
