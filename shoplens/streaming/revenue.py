@@ -21,6 +21,25 @@ from shoplens.sources.messages import decode_messages
 from shoplens.sources.tables import Warehouse
 
 WATERMARK = "10 minutes"
+
+
+def start_with_state_partitions(spark, state_partitions: int | None, start):
+    """Start a stateful query with ``state_partitions`` state stores per operator.
+
+    A stateful query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts (later restarts
+    reuse the checkpointed number).  The default, the cluster's default
+    parallelism, keeps one state store per core instead of the batch
+    shuffle setting.  The session setting is restored after the start.
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)
 _GRAINS = {
     "hour": ("1 hour", "sale_hour"),
     "day": ("1 day", "sale_date"),
@@ -58,6 +77,7 @@ def start_stream_revenue(
     checkpoint: str,
     grain: str = "hour",
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start keeping ``table`` current from a streaming frame of bus messages."""
     from shoplens.plans.models import (
@@ -79,10 +99,16 @@ def start_stream_revenue(
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state_partitions(messages.sparkSession, state_partitions, writer.start)
 
 
-def start_event_dedup(messages: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_event_dedup(
+    messages: DataFrame,
+    sink_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Start appending each streamed event once (by event id, within the watermark) to ``sink_path``."""
     events = deduplicated_events(decoded_events(messages)).select(*EVENT_COLUMNS)
     writer = (
@@ -93,4 +119,4 @@ def start_event_dedup(messages: DataFrame, sink_path: str, checkpoint: str, avai
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state_partitions(messages.sparkSession, state_partitions, writer.start)
