@@ -466,3 +466,88 @@ EXACT_ORDERS_PER_PRODUCT_SQL = """
 SELECT product_id, COUNT(DISTINCT session_id) AS orders_estimate
 FROM live_events WHERE event_type = 'purchase' AND product_id IS NOT NULL GROUP BY 1
 """
+
+
+def returns_summary(events: DataFrame) -> DataFrame:
+    """Per product with returns: returns, units sold, return rate, refunds and how returns match purchases.
+
+    Built on :func:`match_returns` (distinct rows, as-of matching), so the
+    refunds and lags are those of the matched return report.
+    """
+    matched = match_returns(events).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("returns"),
+        F.count("purchase_event_id").alias("matched_returns"),
+        F.sum(F.round(F.col("refund") * F.lit(100)).cast("long")).alias("_refund_cents"),
+        F.avg("lag_seconds").alias("mean_lag_seconds"),
+    )
+    units = (
+        events.where(is_type(PURCHASE) & F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("units_sold"))
+    )
+    return matched.where(F.col("product_id").isNotNull()).join(units, "product_id", "left").select(
+        "product_id",
+        "returns",
+        "matched_returns",
+        F.coalesce(F.col("units_sold"), F.lit(0)).cast("long").alias("units_sold"),
+        safe_divide("returns", "units_sold").alias("return_rate"),
+        cents_to_amount(F.coalesce(F.col("_refund_cents"), F.lit(0))).alias("refund_value"),
+        "mean_lag_seconds",
+    )
+
+
+def user_activity(events: DataFrame) -> DataFrame:
+    """One row per user: sessions, purchase sessions, purchases, revenue, first and last activity.
+
+    ``returning_buyer`` marks users who purchased in two or more sessions,
+    the repeat customers whose recovered carts the shop tracks.
+    """
+    purchase = is_type(PURCHASE)
+    agg = (
+        events.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.count_distinct("session_id").alias("sessions"),
+            F.count_distinct(F.when(purchase, F.col("session_id"))).alias("purchase_sessions"),
+            F.count_if(purchase).alias("purchases"),
+            F.sum(F.when(purchase, line_revenue_cents())).alias("_cents"),
+            F.min("event_timestamp").alias("first_seen"),
+            F.max("event_timestamp").alias("last_seen"),
+        )
+    )
+    return agg.select(
+        "user_id",
+        "sessions",
+        "purchase_sessions",
+        "purchases",
+        cents_to_amount(F.coalesce(F.col("_cents"), F.lit(0))).alias("revenue"),
+        "first_seen",
+        "last_seen",
+        (F.col("purchase_sessions") >= 2).alias("returning_buyer"),
+    )
+
+
+RETURNS_SUMMARY_SQL = """
+WITH m AS ({match}),
+u AS (SELECT product_id, SUM(quantity) AS units FROM live_events
+      WHERE event_type = 'purchase' AND product_id IS NOT NULL GROUP BY 1),
+g AS (
+  SELECT product_id, COUNT(*) AS returns, COUNT(purchase_event_id) AS matched_returns,
+    SUM(CAST(ROUND(refund * 100) AS BIGINT)) AS rc, AVG(lag_seconds) AS mean_lag_seconds
+  FROM m WHERE product_id IS NOT NULL GROUP BY 1
+)
+SELECT g.product_id, returns, matched_returns, CAST(COALESCE(u.units, 0) AS BIGINT) AS units_sold,
+  returns / NULLIF(u.units, 0) AS return_rate, COALESCE(rc, 0) / 100.0 AS refund_value, mean_lag_seconds
+FROM g LEFT JOIN u ON g.product_id = u.product_id
+""".replace("{match}", MATCH_RETURNS_SQL)
+
+USER_ACTIVITY_SQL = """
+SELECT user_id, COUNT(DISTINCT session_id) AS sessions,
+  COUNT(DISTINCT session_id) FILTER (WHERE event_type = 'purchase') AS purchase_sessions,
+  COUNT(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+  COALESCE(SUM(CAST(ROUND(sale_price * 100) AS BIGINT) * quantity) FILTER (WHERE event_type = 'purchase'), 0)
+    / 100.0 AS revenue,
+  MIN(event_timestamp) AS first_seen, MAX(event_timestamp) AS last_seen,
+  COUNT(DISTINCT session_id) FILTER (WHERE event_type = 'purchase') >= 2 AS returning_buyer
+FROM live_events WHERE user_id IS NOT NULL GROUP BY 1
+"""

@@ -105,3 +105,18 @@ def drop_repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = quality.drop_repeated_events(ctx.events).withColumn("event_date", F.to_date("event_timestamp"))
     ctx.warehouse.write_full(cleaned, "clean_events", partition_by=["event_date"])
     return ctx.warehouse.read("clean_events").select(*EVENT_COLUMNS)
+
+
+def returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.returns_summary(_ctx(spark, data_dir, "returns_summary").events)
+
+
+def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.user_activity(_ctx(spark, data_dir, "user_activity").events)
+
+
+def category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.operators import products as product_ops
+
+    ctx = _ctx(spark, data_dir, "category_kpis")
+    return product_ops.category_kpis(ctx.events, ctx.products)

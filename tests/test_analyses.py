@@ -72,3 +72,11 @@ def test_quality_checks_match_sql(spark, data_dir):
         analyses.unknown_product_activity(spark, data_dir), data_dir, quality.UNKNOWN_PRODUCT_ACTIVITY_SQL
     )
     assert_same_rows(analyses.drop_repeated_events(spark, data_dir), data_dir, quality.DROP_REPEATED_EVENTS_SQL)
+
+
+def test_added_reports_match_sql(spark, data_dir):
+    from shoplens.operators import products as product_ops
+
+    assert_same_rows(analyses.returns_summary(spark, data_dir), data_dir, behaviour.RETURNS_SUMMARY_SQL)
+    assert_same_rows(analyses.user_activity(spark, data_dir), data_dir, behaviour.USER_ACTIVITY_SQL)
+    assert_same_rows(analyses.category_kpis(spark, data_dir), data_dir, product_ops.CATEGORY_KPIS_SQL)
