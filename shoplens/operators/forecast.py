@@ -188,13 +188,16 @@ def fit_ar(remainder: np.ndarray, max_order: int = MAX_AR_ORDER) -> tuple[np.nda
 
 
 def _fit_one(keys: list[str], step: str, min_season_cycles: int):
+    step_delta = pd.Timedelta(days=1) if step == "day" else pd.Timedelta(hours=1)
+
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("t")
+        pdf = pdf.sort_values("ts")
         y = pdf["value"].to_numpy(dtype=float)
-        t = pdf["t"].to_numpy(dtype=float)
+        start = pdf["ts"].iloc[0]
+        t = ((pdf["ts"] - start) / step_delta).to_numpy(dtype=float).round()
         n = len(y)
         key_values = {k: pdf[k].iloc[0] for k in keys}
-        row = dict(key_values, n=n, start_ts=pdf["ts"].iloc[0], last_t=int(t[-1]) if n else 0)
+        row = dict(key_values, n=n, start_ts=start, last_t=int(t[-1]) if n else 0)
         if n < 3:
             mean = float(np.mean(y)) if n else 0.0
             row.update(period=0, intercept=mean, slope=0.0, seasonal=[], ar=[], tail=[], sigma=0.0, method="mean")
@@ -244,11 +247,20 @@ def fit_models(series: DataFrame, ts: str, value: str, step: str, keys: Sequence
     keys = _keys(keys)
     key_fields = [series.schema[k] for k in keys]
     keyed, by = _keyed(series, keys)
-    indexed = with_index(keyed, ts, step, by).select(
-        *by, F.col(ts).cast("timestamp").alias("ts"), F.col(value).cast("double").alias("value"), "t"
-    )
+    rows = keyed.select(*by, F.col(ts).cast("timestamp").alias("ts"), F.col(value).cast("double").alias("value"))
     schema = T.StructType([*key_fields, *PARAMETER_FIELDS])
-    return indexed.groupBy(*by).applyInPandas(_fit_one(keys, step, min_season_cycles), schema)
+    # The fits are CPU work in Python, not bytes: spread the series over the
+    # cluster's cores with an explicit repartition, which adaptive execution
+    # does not coalesce (it would merge a small input into a single task).
+    # Its hash partitioning on the series keys already satisfies the
+    # grouping, so no second shuffle follows.
+    spread = rows.repartition(python_slots(series), *by)
+    return spread.groupBy(*by).applyInPandas(_fit_one(keys, step, min_season_cycles), schema)
+
+
+def python_slots(df: DataFrame) -> int:
+    """Tasks to spread Python work over: two per core of the cluster."""
+    return max(1, df.sparkSession.sparkContext.defaultParallelism) * 2
 
 
 def _psi(phi: np.ndarray, horizon: int) -> np.ndarray:
@@ -297,7 +309,9 @@ def forecast(models: DataFrame, step: str, horizon: int, keys: Sequence[str] = (
                     out.append(row)
             yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
-    return models.mapInPandas(run, schema)
+    # Round-robin the parameter rows so a large model table stored in few
+    # files still forecasts on every core.
+    return models.repartition(python_slots(models)).mapInPandas(run, schema)
 
 
 REGULARIZE_DAILY_SQL = """

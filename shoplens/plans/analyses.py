@@ -7,9 +7,11 @@ writer of your choice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import behaviour, pricing, quality
 from shoplens.plans.context import job_context
+from shoplens.schemas import EVENT_COLUMNS
 
 
 def _ctx(spark: SparkSession, data_dir: str, name: str):
@@ -96,14 +98,15 @@ def unknown_product_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the cleaned event table (partitioned by UTC event date) and return it."""
-    from pyspark.sql import functions as F
-
-    from shoplens.schemas import EVENT_COLUMNS
+    """Write the cleaned event table (partitioned by UTC event date) and return it.
 
+    The de-duplicated rows are rebalanced by event date before the write, so
+    adaptive execution gives each day a few well-sized files (splitting a
+    large day) instead of one small file per task per day.
+    """
     ctx = _ctx(spark, data_dir, "drop_repeated_events")
     cleaned = quality.drop_repeated_events(ctx.events).withColumn("event_date", F.to_date("event_timestamp"))
-    ctx.warehouse.write_full(cleaned, "clean_events", partition_by=["event_date"])
+    ctx.warehouse.write_full(cleaned.hint("rebalance", "event_date"), "clean_events", partition_by=["event_date"])
     return ctx.warehouse.read("clean_events").select(*EVENT_COLUMNS)
 
 

@@ -58,16 +58,11 @@ def _value(v: Column, name: str, kind: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", kind)
 
 
-def decode_messages(messages: DataFrame, data: str = "data") -> DataFrame:
-    """Add ``reason`` (null for a good message) and the 11 decoded event columns.
-
-    Each expression is evaluated once per row: parse, then one type lookup
-    per known field, then the classification, then the values of good
-    messages, each stage referring to the columns of the one before.
-    """
+def _typed(messages: DataFrame, data: str) -> DataFrame:
+    """Parse once, then look up each known field's JSON type once (as its own columns)."""
     parsed = messages.withColumn("_v", F.try_parse_json(F.col(data)))
     v = F.col("_v")
-    typed = parsed.select(
+    return parsed.select(
         "*",
         F.coalesce(F.col(data).rlike(_OBJECT_TEXT), F.lit(False)).alias("_object"),
         F.try_variant_get(v, "$.event_timestamp", "string").alias("_raw_ts"),
@@ -78,22 +73,53 @@ def decode_messages(messages: DataFrame, data: str = "data") -> DataFrame:
             for name in FIELD_TYPES
         ],
     )
-    fields_ok = F.lit(True)
+
+
+def _fields_ok() -> Column:
+    ok = F.lit(True)
     for name, kind in FIELD_TYPES.items():
-        fields_ok = fields_ok & F.col(f"_type_{name}").rlike(f"^(VOID|{_ACCEPTED[kind]})$")
+        ok = ok & F.col(f"_type_{name}").rlike(f"^(VOID|{_ACCEPTED[kind]})$")
     raw_ts = F.col("_raw_ts")
-    ts_ok = raw_ts.isNull() | raw_ts.try_cast("timestamp").isNotNull()
-    reason = (
-        F.when(v.isNull(), F.lit(NOT_JSON))
+    return ok & (raw_ts.isNull() | raw_ts.try_cast("timestamp").isNotNull())
+
+
+def _reason() -> Column:
+    return (
+        F.when(F.col("_v").isNull(), F.lit(NOT_JSON))
         .when(~F.col("_object"), F.lit(NOT_OBJECT))
-        .when(~(fields_ok & ts_ok), F.lit(BAD_FIELD))
+        .when(~_fields_ok(), F.lit(BAD_FIELD))
     )
-    classified = typed.withColumn("reason", reason)
+
+
+def decode_messages(messages: DataFrame, data: str = "data") -> DataFrame:
+    """Add ``reason`` (null for a good message) and the 11 decoded event columns.
+
+    Each expression is evaluated once per row: parse, then one type lookup
+    per known field, then the classification, then the values of good
+    messages, each stage referring to the columns of the one before.
+    """
+    classified = _typed(messages, data).withColumn("reason", _reason())
     good = F.col("reason").isNull()
+    v = F.col("_v")
     decoded = [F.when(good, _value(v, name, kind)).alias(name) for name, kind in FIELD_TYPES.items()]
     return classified.select(*[c for c in messages.columns], "reason", *decoded)
 
 
+def good_messages(messages: DataFrame, data: str = "data") -> DataFrame:
+    """The good messages only, with their own columns and the 11 decoded event columns.
+
+    The classification is a filter and the values a projection above it, so
+    Catalyst evaluates each once (a filter on a computed ``reason`` column
+    would be pushed below its projection and evaluated twice).
+    """
+    typed = _typed(messages, data)
+    is_good = F.col("_v").isNotNull() & F.col("_object") & _fields_ok()
+    v = F.col("_v")
+    return typed.where(is_good).select(
+        *[c for c in messages.columns], *[_value(v, name, kind).alias(name) for name, kind in FIELD_TYPES.items()]
+    )
+
+
 def good_events(decoded: DataFrame) -> DataFrame:
     """Decoded messages that are good events, with their message id and publish time."""
     return decoded.where(F.col("reason").isNull()).select("message_id", "publish_time", *EVENT_COLUMNS)

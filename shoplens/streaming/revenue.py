@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions import cents_to_amount, is_type, line_revenue_cents
 from shoplens.schemas import EVENT_COLUMNS, PURCHASE
-from shoplens.sources.messages import decode_messages
+from shoplens.sources.messages import good_messages
 from shoplens.sources.tables import Warehouse
 
 WATERMARK = "10 minutes"
@@ -48,8 +48,7 @@ _GRAINS = {
 
 def decoded_events(messages: DataFrame) -> DataFrame:
     """Good events of a streaming frame of bus messages, with their publish time."""
-    decoded = decode_messages(messages)
-    return decoded.where(F.col("reason").isNull()).select("publish_time", *EVENT_COLUMNS)
+    return good_messages(messages).select("publish_time", *EVENT_COLUMNS)
 
 
 def deduplicated_events(events: DataFrame, watermark: str = WATERMARK) -> DataFrame:

@@ -9,7 +9,7 @@ from shoplens.plans.context import job_context
 from shoplens.schemas import EVENT_COLUMNS, PRODUCT_COLUMNS, PRODUCT_SCHEMA
 from shoplens.sources.catalog_csv import read_products_csv, write_products_csv
 from shoplens.sources.events_json import encode_events, write_events_json
-from shoplens.sources.tables import Warehouse, read_events, read_products
+from shoplens.sources.tables import read_events, read_products
 from tests.helpers import assert_same_rows
 
 
@@ -101,9 +101,6 @@ def test_encoded_messages_decode_back(spark, odd):
 
 
 def test_hourly_refresh_run_equals_full_rebuild_and_rerun_is_noop(spark, sf001):
-    from shoplens.operators import products as product_ops
-    from shoplens.operators import revenue as revenue_ops
-
     warehouse_dir = tempfile.mkdtemp(prefix="hourly-run-", dir=spark.conf.get("spark.checkpoint.dir").replace("file:", ""))
     counts = {r.table_name: r.row_count for r in loads.hourly_refresh_run(spark, sf001, warehouse_dir).collect()}
     ctx = job_context(spark, sf001, "check", warehouse_dir)

@@ -54,3 +54,16 @@ def test_product_reports_match_sql(spark, data_dir):
     assert_same_rows(models.product_tiers(spark, data_dir), data_dir, product_ops.PRODUCT_TIERS_SQL)
     assert_same_rows(models.on_sale_product_kpis(spark, data_dir), data_dir, product_ops.ON_SALE_PRODUCT_KPIS_SQL)
     assert_same_rows(models.slice_product_kpis(spark, data_dir), data_dir, product_ops.SLICE_PRODUCT_KPIS_SQL)
+
+
+def test_slice_with_discount_state_equals_on_sale_kpis(spark, sf001):
+    from shoplens.sources.tables import read_events, read_products
+
+    events, products = read_events(spark, sf001), read_products(spark, sf001)
+    sliced = product_ops.slice_product_kpis(
+        events, products, metrics=("total_revenue", "units_sold"), on_sale=True
+    )
+    expected = product_ops.on_sale_product_kpis(events, products).select(
+        "product_id", "product_name", "category", "total_revenue", "units_sold"
+    )
+    assert sliced.exceptAll(expected).count() == 0 and expected.exceptAll(sliced).count() == 0
