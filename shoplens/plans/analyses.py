@@ -19,80 +19,98 @@ def _ctx(spark: SparkSession, data_dir: str, name: str):
 
 
 def sales_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that viewed, also carted and also purchased, with the step rates."""
     return behaviour.sales_funnel(_ctx(spark, data_dir, "sales_funnel").events)
 
 
 def sales_funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewed / carted / purchased session funnel per traffic channel."""
     return behaviour.sales_funnel_by_source(_ctx(spark, data_dir, "sales_funnel_by_source").events)
 
 
 def daily_sales_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session funnel per UTC day on which each session started."""
     return behaviour.daily_sales_funnel(_ctx(spark, data_dir, "daily_sales_funnel").events)
 
 
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share and value of carted (session, product) pairs not bought in that session."""
     return behaviour.cart_abandonment(_ctx(spark, data_dir, "cart_abandonment").events)
 
 
 def cart_abandonment_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart abandonment split by catalog category."""
     ctx = _ctx(spark, data_dir, "cart_abandonment_by_category")
     return behaviour.cart_abandonment_by_category(ctx.events, ctx.products)
 
 
 def recovered_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases linked to the same user's latest earlier abandoned cart of the product."""
     return behaviour.recovered_carts(_ctx(spark, data_dir, "recovered_carts").events)
 
 
 def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns linked to the user's latest earlier purchase of the product, with lag and refund."""
     return behaviour.match_returns(_ctx(spark, data_dir, "match_returns").events)
 
 
 def out_of_stock_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed cart adds per product, their share of attempts and their value at list price."""
     ctx = _ctx(spark, data_dir, "out_of_stock_demand")
     return behaviour.out_of_stock_demand(ctx.events, ctx.products)
 
 
 def traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session starts per UTC weekday and hour with each cell's share."""
     return behaviour.traffic_profile(_ctx(spark, data_dir, "traffic_profile").events)
 
 
 def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per shopper session."""
     return behaviour.session_facts(_ctx(spark, data_dir, "session_facts").events)
 
 
 def approx_orders_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct purchasing sessions per product (HyperLogLog++)."""
     return behaviour.approx_orders_per_product(_ctx(spark, data_dir, "approx_orders_per_product").events)
 
 
 def discount_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-sale against off-sale units, revenue and markdown per category."""
     ctx = _ctx(spark, data_dir, "discount_effectiveness")
     return pricing.discount_effectiveness(ctx.events, ctx.products)
 
 
 def discount_effectiveness_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-sale against off-sale units, revenue and markdown per product."""
     ctx = _ctx(spark, data_dir, "discount_effectiveness_by_product")
     return pricing.discount_effectiveness_by_product(ctx.events, ctx.products)
 
 
 def price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days when a product's lowest purchase price fell 10% below its previous selling day's."""
     ctx = _ctx(spark, data_dir, "price_drops")
     return pricing.price_drops(ctx.events, ctx.products)
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of event rows breaking each data rule."""
     ctx = _ctx(spark, data_dir, "validate_events")
     return quality.validate_events(ctx.events, ctx.products)
 
 
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of catalog rows breaking each catalog rule."""
     return quality.validate_catalog(_ctx(spark, data_dir, "validate_catalog").products)
 
 
 def catalog_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog ids held by more than one distinct row, with the conflicting values."""
     return quality.catalog_id_conflicts(_ctx(spark, data_dir, "catalog_id_conflicts").products)
 
 
 def unknown_product_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity of event product ids missing from the catalog, with a likely match."""
     ctx = _ctx(spark, data_dir, "unknown_product_activity")
     return quality.unknown_product_activity(ctx.events, ctx.products)
 
@@ -111,14 +129,17 @@ def drop_repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product with returns: matched returns, return rate, refunds and mean lag."""
     return behaviour.returns_summary(_ctx(spark, data_dir, "returns_summary").events)
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user: sessions, purchases, revenue, first and last activity."""
     return behaviour.user_activity(_ctx(spark, data_dir, "user_activity").events)
 
 
 def category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product KPIs rolled up per catalog category."""
     from shoplens.operators import products as product_ops
 
     ctx = _ctx(spark, data_dir, "category_kpis")

@@ -18,16 +18,19 @@ HOURLY_HORIZON = 24
 
 
 def regular_daily(events: DataFrame) -> DataFrame:
+    """Gap-free shop-wide daily revenue series."""
     daily = daily_revenue(events).where(F.col("sale_date").isNotNull())
     return fc.regularize(daily, "sale_date", "total_revenue", "day")
 
 
 def regular_hourly(events: DataFrame) -> DataFrame:
+    """Gap-free shop-wide hourly revenue series."""
     hourly = hourly_revenue(events).where(F.col("sale_hour").isNotNull())
     return fc.regularize(hourly, "sale_hour", "total_revenue", "hour")
 
 
 def regular_by_category(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Gap-free daily revenue series per non-null catalog category."""
     per_category = daily_revenue_by_category(events, products).where(
         F.col("category").isNotNull() & F.col("sale_date").isNotNull()
     )
@@ -35,6 +38,7 @@ def regular_by_category(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def regular_by_product(events: DataFrame) -> DataFrame:
+    """Gap-free daily revenue series per sold product id."""
     per_product = daily_revenue_by_product(events).where(
         F.col("product_id").isNotNull() & F.col("sale_date").isNotNull() & F.col("total_revenue").isNotNull()
     )
@@ -181,11 +185,13 @@ def accuracy_of(errors: DataFrame) -> DataFrame:
 
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored forecast beside the actual revenue of its bucket, with its error."""
     ctx = job_context(spark, data_dir, "forecast_errors")
     return forecast_errors_of(ctx.forecasts, actual_revenue_series(ctx.events, ctx.products))
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, RMSE and MAPE of the stored forecasts per model and series."""
     ctx = job_context(spark, data_dir, "forecast_accuracy")
     return accuracy_of(forecast_errors_of(ctx.forecasts, actual_revenue_series(ctx.events, ctx.products)))
 

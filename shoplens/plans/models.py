@@ -44,36 +44,43 @@ def with_hourly_bucket(df: DataFrame) -> DataFrame:
 
 
 def daily_table(ctx: JobContext, rows: DataFrame) -> DataFrame:
+    """Replace the stored daily revenue table with ``rows``."""
     return ctx.warehouse.write_full(
         with_daily_bucket(rows), "daily_revenue", partition_by=["sale_year"], one_file_per_partition=True
     )
 
 
 def hourly_table(ctx: JobContext, rows: DataFrame) -> DataFrame:
+    """Replace the stored hourly revenue table with ``rows``."""
     return ctx.warehouse.write_full(
         with_hourly_bucket(rows), "hourly_revenue", partition_by=["sale_month"], one_file_per_partition=True
     )
 
 
 def read_daily(ctx: JobContext) -> DataFrame:
+    """The stored daily revenue table without its storage bucket column."""
     return ctx.warehouse.read("daily_revenue", DAILY_TABLE_SCHEMA).select("sale_date", "total_revenue")
 
 
 def read_hourly(ctx: JobContext) -> DataFrame:
+    """The stored hourly revenue table without its storage bucket column."""
     return ctx.warehouse.read("hourly_revenue", HOURLY_TABLE_SCHEMA).select("sale_hour", "total_revenue")
 
 
 def build_daily_revenue(ctx: JobContext, events: DataFrame | None = None) -> DataFrame:
+    """Write daily revenue over ``events`` (default: the stored log) and return the table."""
     daily_table(ctx, revenue_ops.daily_revenue(ctx.events if events is None else events))
     return read_daily(ctx)
 
 
 def build_hourly_revenue(ctx: JobContext, events: DataFrame | None = None) -> DataFrame:
+    """Write hourly revenue over ``events`` (default: the stored log) and return the table."""
     hourly_table(ctx, revenue_ops.hourly_revenue(ctx.events if events is None else events))
     return read_hourly(ctx)
 
 
 def build_product_kpis(ctx: JobContext, events: DataFrame | None = None) -> DataFrame:
+    """Write product KPIs over ``events`` (default: the stored log) and return the table."""
     events = ctx.events if events is None else events
     return ctx.warehouse.write_full(product_ops.product_kpis(events, ctx.products), "product_kpis")
 
@@ -88,6 +95,7 @@ def build_product_health_score(ctx: JobContext, kpis: DataFrame, events: DataFra
 
 
 def build_trending_score(ctx: JobContext, events: DataFrame | None = None) -> DataFrame:
+    """Write trending scores over ``events`` (default: the stored log) and return the table."""
     events = ctx.events if events is None else events
     return ctx.warehouse.write_full(product_ops.trending_score(events, ctx.products), "trending_score")
 
@@ -135,6 +143,7 @@ def full_refresh_models(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def write_all_models(ctx: JobContext) -> DataFrame:
+    """Rebuild all five derived tables; one row per table with its row count."""
     counts = {}
     counts["daily_revenue"] = build_daily_revenue(ctx).count()
     counts["hourly_revenue"] = build_hourly_revenue(ctx).count()
@@ -143,35 +152,42 @@ def write_all_models(ctx: JobContext) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """A ``(table_name, row_count)`` frame from a dict of counts."""
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
 def daily_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per UTC day and catalog category (input of per-category forecasts)."""
     ctx = job_context(spark, data_dir, "daily_revenue_by_category")
     return revenue_ops.daily_revenue_by_category(ctx.events, ctx.products)
 
 
 def hourly_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue per UTC hour and traffic channel."""
     ctx = job_context(spark, data_dir, "hourly_revenue_by_source")
     return revenue_ops.hourly_revenue_by_source(ctx.events)
 
 
 def daily_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue per UTC day and product (input of per-product forecasts)."""
     ctx = job_context(spark, data_dir, "daily_revenue_by_product")
     return revenue_ops.daily_revenue_by_product(ctx.events)
 
 
 def daily_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and viewing sessions per product and UTC day."""
     ctx = job_context(spark, data_dir, "daily_product_views")
     return product_ops.daily_product_views(ctx.events)
 
 
 def product_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalog row with its performance tier."""
     ctx = job_context(spark, data_dir, "product_tiers")
     return product_ops.product_tiers(ctx.products)
 
 
 def on_sale_product_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales KPIs per catalog row from discounted events only."""
     ctx = job_context(spark, data_dir, "on_sale_product_kpis")
     return product_ops.on_sale_product_kpis(ctx.events, ctx.products, on_sale=True)
 
@@ -187,6 +203,7 @@ def slice_product_kpis(
     categories=DASHBOARD_CATEGORIES,
     period=DASHBOARD_PERIOD,
 ) -> DataFrame:
+    """Product KPIs for a dashboard slice: chosen categories and a ``[start, end)`` UTC period."""
     ctx = job_context(spark, data_dir, "slice_product_kpis")
     start, end = period
     return product_ops.slice_product_kpis(ctx.events, ctx.products, categories, start, end)

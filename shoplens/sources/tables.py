@@ -30,6 +30,7 @@ _SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a stored input table inside the input folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -41,18 +42,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored catalog."""
     return read_table(spark, data_dir, "products")
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored event log."""
     return read_table(spark, data_dir, "live_events")
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored event-bus messages."""
     return read_table(spark, data_dir, "event_messages")
 
 
 def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored revenue forecasts."""
     return read_table(spark, data_dir, "revenue_forecasts")
 
 
