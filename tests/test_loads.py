@@ -107,6 +107,12 @@ def test_hourly_refresh_run_equals_full_rebuild_and_rerun_is_noop(spark, sf001):
     assert_same_rows(models.read_daily(ctx), sf001, refresh.REFRESH_DAILY_REVENUE_SQL)
     assert_same_rows(models.read_hourly(ctx), sf001, refresh.REFRESH_HOURLY_REVENUE_SQL)
     assert counts["daily_revenue"] == models.read_daily(ctx).count()
+    from shoplens.operators import products as product_ops
+
+    all_events = "(SELECT * FROM live_events UNION ALL SELECT * FROM (" + refresh.NEW_EVENTS_SQL + "))"
+    kpis_sql = product_ops.PRODUCT_KPIS_SQL.replace("FROM live_events WHERE", f"FROM {all_events} WHERE")
+    assert_same_rows(ctx.warehouse.read("product_kpis"), sf001, kpis_sql)
+    assert counts["product_kpis"] == ctx.warehouse.read("product_kpis").count()
     again = {r.table_name: r.row_count for r in loads.hourly_refresh_run(spark, sf001, warehouse_dir).collect()}
     assert again == counts
     assert_same_rows(models.read_daily(ctx), sf001, refresh.REFRESH_DAILY_REVENUE_SQL)
