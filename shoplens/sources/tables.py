@@ -29,6 +29,10 @@ _SCHEMAS = {
 }
 
 
+# The UTC day an event table is partitioned by.
+EVENT_DATE = "event_date"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a stored input table inside the input folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -38,7 +42,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one stored input table against its fixed schema."""
     schema = _SCHEMAS[name]
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    columns = [F.col(f.name).cast(f.dataType) for f in schema.fields]
+    if name == "live_events" and EVENT_DATE in df.columns:
+        # An event log stored by UTC day keeps its partition column, so
+        # filters on the day prune files.
+        columns.append(F.col(EVENT_DATE))
+    return df.select(*columns)
 
 
 def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
