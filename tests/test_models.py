@@ -67,3 +67,22 @@ def test_slice_with_discount_state_equals_on_sale_kpis(spark, sf001):
         "product_id", "product_name", "category", "total_revenue", "units_sold"
     )
     assert sliced.exceptAll(expected).count() == 0 and expected.exceptAll(sliced).count() == 0
+
+
+def test_full_refresh_writes_five_tables_with_their_row_counts(spark, odd):
+    from tests.helpers import duck_rows
+
+    counts = {r.table_name: r.row_count for r in models.full_refresh_models(spark, odd).collect()}
+    statements = {
+        "daily_revenue": revenue_ops.DAILY_REVENUE_SQL,
+        "hourly_revenue": revenue_ops.HOURLY_REVENUE_SQL,
+        "product_kpis": product_ops.PRODUCT_KPIS_SQL,
+        "product_health_score": product_ops.PRODUCT_HEALTH_SCORE_SQL,
+        "trending_score": product_ops.TRENDING_SCORE_SQL,
+    }
+    assert set(counts) == set(statements)
+    for name, sql in statements.items():
+        _, rows = duck_rows(odd, f"SELECT COUNT(*) FROM ({sql})")
+        assert counts[name] == rows[0][0], name
+    again = {r.table_name: r.row_count for r in models.full_refresh_models(spark, odd).collect()}
+    assert again == counts
