@@ -153,8 +153,15 @@ class Warehouse:
             self.write_full(updates.select(*columns), name, partition_by=[partition_col], one_file_per_partition=True)
             return self.read(name, schema)
         target = self.read(name, schema)
-        touched = updates.select(partition_col).distinct()
-        kept = target.join(touched, target[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
+        # Touched storage partitions are few (days, months or years), so they
+        # are read on the driver and used as a partition filter: only those
+        # partitions of the target are read and rewritten.
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+        known = [t for t in touched if t is not None]
+        keep = F.col(partition_col).isin(known) if known else F.lit(False)
+        if any(t is None for t in touched):
+            keep = keep | F.col(partition_col).isNull()
+        kept = target.where(keep)
         cond = None
         keys = updates.select(*key).distinct()
         for k in key:
