@@ -68,14 +68,23 @@ def _funnel_counts(flags: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def funnel(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The viewed / carted / purchased session funnel, per value of the event columns ``by``.
+
+    A session whose rows carry several values of ``by`` counts under each,
+    using only its rows with that value.
+    """
+    return _funnel_counts(session_flags(events, by), list(by))
+
+
 def sales_funnel(events: DataFrame) -> DataFrame:
     """Sessions that viewed, also carted and also purchased, with the step rates (one row)."""
-    return _funnel_counts(session_flags(events), [])
+    return funnel(events)
 
 
 def sales_funnel_by_source(events: DataFrame) -> DataFrame:
     """The session funnel per traffic channel; a session with several channels counts under each."""
-    return _funnel_counts(session_flags(events, ["source"]), ["source"])
+    return funnel(events, ["source"])
 
 
 def daily_sales_funnel(events: DataFrame) -> DataFrame:
