@@ -93,6 +93,20 @@ def daily_sales_funnel(events: DataFrame) -> DataFrame:
     return _funnel_counts(flags, ["start_date"])
 
 
+def source_daily_funnel(events: DataFrame) -> DataFrame:
+    """The session funnel per UTC start day and traffic channel, to follow the channel mix over time.
+
+    A (channel, session) group starts at its earliest timestamp; groups
+    without one are left out.
+    """
+    flags = (
+        session_flags(events, ["source"])
+        .where(F.col("_start").isNotNull())
+        .withColumn("start_date", F.to_date("_start"))
+    )
+    return _funnel_counts(flags, ["start_date", "source"])
+
+
 def cart_pairs(events: DataFrame) -> DataFrame:
     """(session, product) pairs with a cart add: cart rows, purchase rows and carted value in cents."""
     cart = is_type(ADD_TO_CART)
@@ -560,3 +574,20 @@ SELECT user_id, COUNT(DISTINCT session_id) AS sessions,
   COUNT(DISTINCT session_id) FILTER (WHERE event_type = 'purchase') >= 2 AS returning_buyer
 FROM live_events WHERE user_id IS NOT NULL GROUP BY 1
 """
+
+SOURCE_DAILY_FUNNEL_SQL = """
+WITH s AS (
+  SELECT source, session_id, MIN(event_timestamp) AS st,
+    bool_or(COALESCE(event_type = 'product_view', false)) AS v,
+    bool_or(COALESCE(event_type = 'add_to_cart', false)) AS c,
+    bool_or(COALESCE(event_type = 'purchase', false)) AS p
+  FROM live_events WHERE session_id IS NOT NULL GROUP BY 1, 2
+), f AS (
+  SELECT CAST(st AT TIME ZONE 'UTC' AS DATE) AS start_date, source, COUNT(*) AS sessions,
+    COUNT(*) FILTER (WHERE v) AS viewed_sessions,
+    COUNT(*) FILTER (WHERE v AND c) AS carted_sessions, COUNT(*) FILTER (WHERE v AND c AND p) AS purchased_sessions
+  FROM s WHERE st IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, carted_sessions / NULLIF(viewed_sessions, 0) AS view_to_cart_rate,
+  purchased_sessions / NULLIF(carted_sessions, 0) AS cart_to_purchase_rate FROM f
+"""

@@ -144,3 +144,8 @@ def category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ctx = _ctx(spark, data_dir, "category_kpis")
     return product_ops.category_kpis(ctx.events, ctx.products)
+
+
+def source_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session funnel per UTC start day and traffic channel."""
+    return behaviour.source_daily_funnel(_ctx(spark, data_dir, "source_daily_funnel").events)

@@ -16,6 +16,7 @@ def test_funnels_match_sql(spark, data_dir):
     assert_same_rows(analyses.sales_funnel(spark, data_dir), data_dir, behaviour.SALES_FUNNEL_SQL)
     assert_same_rows(analyses.sales_funnel_by_source(spark, data_dir), data_dir, behaviour.SALES_FUNNEL_BY_SOURCE_SQL)
     assert_same_rows(analyses.daily_sales_funnel(spark, data_dir), data_dir, behaviour.DAILY_SALES_FUNNEL_SQL)
+    assert_same_rows(analyses.source_daily_funnel(spark, data_dir), data_dir, behaviour.SOURCE_DAILY_FUNNEL_SQL)
 
 
 def test_cart_abandonment_matches_sql(spark, data_dir):
