@@ -28,6 +28,7 @@ def test_decompose_matches_sql_and_laws(spark, sf001):
 
 
 def _series(spark, rows, kind="date"):
+    """A revenue series frame from made-up rows built by each test."""
     schema = f"series_id string, ts {kind}, value double"
     return spark.createDataFrame(rows, schema)
 

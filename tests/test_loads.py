@@ -20,6 +20,7 @@ def _same_multiset(a, b):
 
 def test_catalog_csv_round_trip_keeps_every_value(spark, odd):
     products = read_products(spark, odd)
+    # Made-up catalog rows for the test: quotes, commas, a line break, padding, empty and null fields.
     odd_rows = spark.createDataFrame(
         [
             ("SKU-PC -0001EEF", '  Pad, "Pro"\nEdition ', "PC Parts & Cooling ", 52.74, 4.0, 10, True),
