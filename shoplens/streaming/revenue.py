@@ -28,13 +28,13 @@ def start_with_state_partitions(spark, state_partitions: int | None, start):
 
     A stateful query fixes its number of state partitions from
     ``spark.sql.shuffle.partitions`` when it first starts (later restarts
-    reuse the checkpointed number).  The default, the cluster's default
-    parallelism, keeps one state store per core instead of the batch
-    shuffle setting.  The session setting is restored after the start.
+    reuse the checkpointed number).  The default is at most one state store
+    per core and never more than the session's shuffle setting; the
+    session setting is restored after the start.
     """
-    n = state_partitions or spark.sparkContext.defaultParallelism
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
+    n = state_partitions or min(spark.sparkContext.defaultParallelism, int(previous))
     spark.conf.set(key, str(n))
     try:
         return start()
