@@ -149,3 +149,14 @@ def category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session funnel per UTC start day and traffic channel."""
     return behaviour.source_daily_funnel(_ctx(spark, data_dir, "source_daily_funnel").events)
+
+
+def category_health_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog category: catalog and sold rows, unsold share and the spread of health scores."""
+    from shoplens.operators import products as product_ops
+
+    ctx = _ctx(spark, data_dir, "category_health_rollup")
+    kpis = ctx.warehouse.stage(product_ops.product_kpis(ctx.events, ctx.products), "kpis")
+    metrics = ctx.warehouse.stage(product_ops.health_metrics(kpis, ctx.events, carry=["category"]), "metrics")
+    scored = product_ops.product_health_score(metrics, carry=["category"])
+    return product_ops.category_health_rollup(kpis, scored)

@@ -81,3 +81,6 @@ def test_added_reports_match_sql(spark, data_dir):
     assert_same_rows(analyses.returns_summary(spark, data_dir), data_dir, behaviour.RETURNS_SUMMARY_SQL)
     assert_same_rows(analyses.user_activity(spark, data_dir), data_dir, behaviour.USER_ACTIVITY_SQL)
     assert_same_rows(analyses.category_kpis(spark, data_dir), data_dir, product_ops.CATEGORY_KPIS_SQL)
+    assert_same_rows(
+        analyses.category_health_rollup(spark, data_dir), data_dir, product_ops.CATEGORY_HEALTH_ROLLUP_SQL
+    )
