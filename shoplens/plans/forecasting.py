@@ -235,3 +235,52 @@ SELECT model_name, series_id, COUNT(error) AS scored, AVG(ABS(error)) AS mae, SQ
   AVG(abs_pct_error) FILTER (WHERE error IS NOT NULL) AS mape
 FROM e GROUP BY 1, 2
 """
+
+
+BACKTEST_ORIGINS = 28
+BACKTEST_HORIZON = 7
+
+
+def backtest_daily(regular: DataFrame, origins: int = BACKTEST_ORIGINS, horizon: int = BACKTEST_HORIZON) -> DataFrame:
+    """Rolling-origin backtest of the daily model on a regular daily series.
+
+    Each of the last ``origins`` days that still has ``horizon`` actual days
+    after it becomes its own series (the days up to it), so all origins are
+    fitted in parallel by the keyed fitter.  Returns one row per
+    (origin, step): the forecast and the actual value.
+    """
+    last = regular.select(F.max("sale_date")).scalar()
+    origin_days = F.sequence(F.date_sub(last, horizon + origins - 1), F.date_sub(last, horizon))
+    training = (
+        regular.select("*", F.explode(origin_days).alias("origin"))
+        .where(F.col("sale_date") <= F.col("origin"))
+        .select("origin", "sale_date", "total_revenue")
+    )
+    models = fc.fit_models(training, "sale_date", "total_revenue", "day", ["origin"])
+    predicted = fc.forecast(models, "day", horizon, ["origin"]).select(
+        "origin", F.to_date("ts").alias("sale_date"), "forecast"
+    )
+    return predicted.join(regular, "sale_date").select(
+        "origin",
+        F.datediff("sale_date", "origin").alias("step"),
+        "sale_date",
+        "forecast",
+        F.col("total_revenue").alias("actual"),
+    )
+
+
+def daily_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the daily model per forecast step over rolling origins (MAE, RMSE, MAPE)."""
+    ctx = job_context(spark, data_dir, "daily_forecast_backtest")
+    regular = ctx.warehouse.stage(regular_daily(ctx.events), "regular_daily")
+    error = F.col("actual") - F.col("forecast")
+    return (
+        backtest_daily(regular)
+        .groupBy("step")
+        .agg(
+            F.count(F.lit(1)).alias("origins"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(F.when(F.col("actual") != 0, F.abs(error) / F.abs(F.col("actual")))).alias("mape"),
+        )
+    )

@@ -131,3 +131,20 @@ def test_forecast_errors_and_accuracy_match_sql(spark, sf001, odd):
         acc = forecasting.forecast_accuracy(spark, d)
         assert_same_rows(acc, d, forecasting.FORECAST_ACCURACY_SQL, rel=1e-6)
         assert all(r.mae <= r.rmse + 1e-9 for r in acc.collect() if r.mae is not None)
+
+
+def test_backtest_matches_a_direct_fit_per_origin(spark, sf001):
+    from shoplens.plans.context import job_context
+
+    ctx = job_context(spark, sf001, "backtest-check")
+    regular = ctx.warehouse.stage(forecasting.regular_daily(ctx.events), "regular")
+    rows = forecasting.backtest_daily(regular, origins=3, horizon=5).collect()
+    assert len(rows) == 15 and {r.step for r in rows} == set(range(1, 6))
+    origin = max(r.origin for r in rows)
+    prefix = regular.where(F.col("sale_date") <= F.lit(origin))
+    direct = fc.forecast(fc.fit_models(prefix, "sale_date", "total_revenue", "day"), "day", 5).orderBy("ts").collect()
+    mine = sorted((r for r in rows if r.origin == origin), key=lambda r: r.step)
+    assert [round(r.forecast, 6) for r in mine] == [round(r.forecast, 6) for r in direct]
+    summary = forecasting.daily_forecast_backtest(spark, sf001).collect()
+    assert {r.step for r in summary} == set(range(1, forecasting.BACKTEST_HORIZON + 1))
+    assert all(r.origins == forecasting.BACKTEST_ORIGINS and r.mae <= r.rmse + 1e-9 for r in summary)
