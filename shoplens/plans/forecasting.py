@@ -284,3 +284,54 @@ def daily_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg(F.when(F.col("actual") != 0, F.abs(error) / F.abs(F.col("actual")))).alias("mape"),
         )
     )
+
+
+def backtest_daily_by(
+    regular: DataFrame, keys: list[str], origins: int = BACKTEST_ORIGINS, horizon: int = BACKTEST_HORIZON
+) -> DataFrame:
+    """The rolling-origin backtest of :func:`backtest_daily` for every series of a keyed regular frame.
+
+    Origins are counted back from each series' own last day; every
+    (series, origin) pair is its own model, fitted in parallel.
+    """
+    lasts = regular.groupBy(*keys).agg(F.max("sale_date").alias("_last"))
+    origin_days = lasts.select(
+        *keys,
+        F.explode(
+            F.sequence(F.date_sub("_last", horizon + origins - 1), F.date_sub("_last", horizon))
+        ).alias("origin"),
+    )
+    training = (
+        regular.join(origin_days, keys)
+        .where(F.col("sale_date") <= F.col("origin"))
+        .select(*keys, "origin", "sale_date", "total_revenue")
+    )
+    models = fc.fit_models(training, "sale_date", "total_revenue", "day", [*keys, "origin"])
+    predicted = fc.forecast(models, "day", horizon, [*keys, "origin"]).select(
+        *keys, "origin", F.to_date("ts").alias("sale_date"), "forecast"
+    )
+    return predicted.join(regular, [*keys, "sale_date"]).select(
+        *keys,
+        "origin",
+        F.datediff("sale_date", "origin").alias("step"),
+        "sale_date",
+        "forecast",
+        F.col("total_revenue").alias("actual"),
+    )
+
+
+def category_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the per-category daily models per forecast step over rolling origins."""
+    ctx = job_context(spark, data_dir, "category_forecast_backtest")
+    regular = ctx.warehouse.stage(regular_by_category(ctx.events, ctx.products), "regular_by_category")
+    error = F.col("actual") - F.col("forecast")
+    return (
+        backtest_daily_by(regular, ["category"])
+        .groupBy("category", "step")
+        .agg(
+            F.count(F.lit(1)).alias("origins"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(F.when(F.col("actual") != 0, F.abs(error) / F.abs(F.col("actual")))).alias("mape"),
+        )
+    )

@@ -148,3 +148,18 @@ def test_backtest_matches_a_direct_fit_per_origin(spark, sf001):
     summary = forecasting.daily_forecast_backtest(spark, sf001).collect()
     assert {r.step for r in summary} == set(range(1, forecasting.BACKTEST_HORIZON + 1))
     assert all(r.origins == forecasting.BACKTEST_ORIGINS and r.mae <= r.rmse + 1e-9 for r in summary)
+
+
+def test_category_backtest_agrees_with_the_shop_backtest_on_one_series(spark, sf001):
+    from shoplens.plans.context import job_context
+
+    ctx = job_context(spark, sf001, "backtest-by-check")
+    regular = ctx.warehouse.stage(forecasting.regular_daily(ctx.events), "regular")
+    keyed = regular.withColumn("series", F.lit("shop"))
+    by = forecasting.backtest_daily_by(keyed, ["series"], origins=3, horizon=4).collect()
+    plain = forecasting.backtest_daily(regular, origins=3, horizon=4).collect()
+    assert sorted((r.origin, r.step, round(r.forecast, 6)) for r in by) == sorted(
+        (r.origin, r.step, round(r.forecast, 6)) for r in plain
+    )
+    summary = forecasting.category_forecast_backtest(spark, sf001).collect()
+    assert summary and all(r.mae <= r.rmse + 1e-9 for r in summary)
