@@ -79,7 +79,9 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Texts]:
             row = end
 
 
-def _piece_hashes(data: np.ndarray, cuts: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _piece_hashes(
+    data: np.ndarray, cuts: np.ndarray, table: np.ndarray, prefixes: tuple[int, ...]
+) -> tuple[np.ndarray, ...]:
     letters = table[data]
     inside = letters != 0
     first, last = inside.copy(), inside.copy()
@@ -92,11 +94,15 @@ def _piece_hashes(data: np.ndarray, cuts: np.ndarray, table: np.ndarray) -> tupl
     up, down = powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(letters * up[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts]), starts, ends
+    shorter = [mix((total[np.minimum(ends, starts + k)] - total[starts]) * down[starts]) for k in prefixes]
+    return mix((total[ends] - total[starts]) * down[starts]), starts, ends, *shorter
 
 
-def hash_words(texts: Texts, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words, their first and last byte places, and where each text's words begin in that list."""
+def hash_words(texts: Texts, table: np.ndarray, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
+    """Hashes of all words, their first and last byte places, and where each text's words begin in that list.
+
+    Then, for each of ``prefixes``, hashes of the words' first so many bytes.
+    """
     found, begin, size = [], 0, len(texts.data)
     while begin < size:
         end = min(begin + PIECE_BYTES, size)
@@ -106,14 +112,15 @@ def hash_words(texts: Texts, table: np.ndarray) -> tuple[np.ndarray, np.ndarray,
                 end = min(end + PIECE_BYTES, size)
                 gaps = np.flatnonzero(table[texts.data[begin:end]] == 0)
             end = begin + int(gaps[-1]) + 1 if len(gaps) and end < size else end
-        hashes, starts, ends = _piece_hashes(texts.data[begin:end], texts.cuts - begin, table)
-        found.append((hashes, starts + begin, ends + begin))
+        hashes, starts, ends, *shorter = _piece_hashes(texts.data[begin:end], texts.cuts - begin, table, prefixes)
+        found.append((hashes, starts + begin, ends + begin, *shorter))
         begin = end
     if not found:
         none = np.zeros(0, np.int64)
-        return none.astype(np.uint64), none, none, np.zeros(len(texts.cuts), np.int64)
-    hashes, starts, ends = (np.concatenate(x) for x in zip(*found))
-    return hashes, starts, ends, np.searchsorted(starts, texts.cuts)
+        shorter = [none.astype(np.uint64) for _ in prefixes]
+        return none.astype(np.uint64), none, none, np.zeros(len(texts.cuts), np.int64), *shorter
+    hashes, starts, ends, *shorter = (np.concatenate(x) for x in zip(*found))
+    return hashes, starts, ends, np.searchsorted(starts, texts.cuts), *shorter
 
 
 def windows(hashes: np.ndarray, width: int, base: int = BASE) -> np.ndarray:
