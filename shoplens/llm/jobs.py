@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.decontamination import benchmark_overlap
 from shoplens.llm.exact_dedup import exact_duplicates
 from shoplens.llm.language import identify_languages, train_language_model
+from shoplens.llm.line_dedup import remove_repeated_lines
 from shoplens.llm.ngram_join import near_duplicates
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.quality import document_statistics, score_quality, train_quality_model
@@ -15,7 +16,7 @@ from shoplens.llm.storage import read_corpus_table, stage
 from shoplens.llm.substring_dedup import remove_repeated_passages
 from shoplens.llm.token_matrices import token_matrices
 from shoplens.llm.tokens import read_vocabulary
-from shoplens.llm.toxicity import score_toxicity, train_toxicity_model
+from shoplens.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 
 # A document counts as toxic, or as good, from this score on.
 PREDICTED_FROM = 0.3
@@ -66,6 +67,12 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_corpus_table(spark, data_dir, "documents"), read_vocabulary())
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that occur, or nearly occur, earlier."""
+    kept = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_removed", "text")
+
+
 def packed_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as binary matrices of token ids, 4096 to a row."""
     return token_matrices(read_corpus_table(spark, data_dir, "documents"), read_vocabulary())
@@ -81,12 +88,16 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel | None:
+    """The model that the stored labels teach, the held-out quarter of documents aside."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return train_toxicity_model(documents, labels.where(_fold(4) != 2).select("doc_id", F.col("toxic").alias("label")))
+
+
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from three quarters of the labels."""
-    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    held_out = _fold(4) == 2
-    model = train_toxicity_model(documents, labels.where(~held_out).select("doc_id", F.col("toxic").alias("label")))
-    return _predictions(score_toxicity(documents, model), held_out)
+    scores = score_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return _predictions(scores, _fold(4) == 2)
 
 
 def quality(spark: SparkSession, data_dir: str) -> DataFrame:

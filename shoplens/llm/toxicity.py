@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.llm.storage import stage
 from shoplens.llm.wordhash import Texts, hash_words, text_blocks, word_table
@@ -121,28 +122,30 @@ def train_toxicity_model(
     return ToxicityModel(column, *_fit(x, y, epochs))
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """``doc_id, score`` of every row, from 0 to 1; higher means likelier toxic.
+def score_toxicity(documents: DataFrame, model: ToxicityModel | None, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The chosen columns of every row and its ``score``, from 0 to 1; higher means likelier toxic.
 
     All of a text counts.  A null or empty text has no terms and gets the score of
     a text without evidence.  Without a model every score is 0.  Rows are scored
     one by one, whatever their ``doc_id``.
     """
+    rows = documents.select(F.struct(*columns).alias("row"), "text")
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_blocks(batches):
             values = np.zeros(len(texts))
             if model:
-                buckets, rows = _terms(texts)
+                buckets, owners = _terms(texts)
                 columns = model.column[buckets]
                 kept = columns > 0
-                pairs = np.unique(rows[kept] * len(model.weights) + columns[kept])
-                row, column = np.divmod(pairs, len(model.weights))
-                total = np.bincount(row, model.weights[column], len(texts)) + model.bias
+                pairs = np.unique(owners[kept] * len(model.weights) + columns[kept])
+                owner, column = np.divmod(pairs, len(model.weights))
+                total = np.bincount(owner, model.weights[column], len(texts)) + model.bias
                 for vector in model.vectors.T:
                     part = vector[column]
-                    total += 0.5 * (np.bincount(row, part, len(texts)) ** 2 - np.bincount(row, part**2, len(texts)))
+                    total += 0.5 * (np.bincount(owner, part, len(texts)) ** 2 - np.bincount(owner, part**2, len(texts)))
                 values = _sigmoid(total)
-            yield pa.record_batch([texts.ids, pa.array(values)], names=["doc_id", "score"])
+            yield pa.record_batch([texts.ids, pa.array(values)], names=["row", "score"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    schema = T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType())])
+    return rows.mapInArrow(score, schema).select("row.*", "score")
