@@ -13,6 +13,15 @@ def _smallest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one other node at most, and nothing hangs on a hanging node."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("hangs")).distinct()
+    )
+    tangled = ends.groupBy("node").agg(F.sum("hangs").alias("n"), F.min("hangs").alias("holds"))
+    return tangled.where("n > 1 or (n = 1 and holds = 0)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node of ``edges(a, b)`` to the smallest node it is connected with.
 
@@ -23,16 +32,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ordered = F.struct(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     stars = stage(edges.where("a != b").select(ordered.alias("e")).select("e.*").distinct(), "edges")
-    before = None
-    while True:
-        state = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before or state[0] == 0:
-            return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
-        before = state
+    while not _all_stars(stars):
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = both.join(_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         low = _smallest(larger)
         smaller = larger.join(low, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         stars = stage(smaller.unionByName(low.select("a", F.col("low").alias("b"))).distinct(), "edges")
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )

@@ -8,8 +8,11 @@ ids of words it has met.
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterable
 
+from shoplens.llm.worker_cache import worker_cache
+
 END_OF_TEXT = 1
 # Words whose ids one Python worker keeps.
 KEPT_WORDS = 600_000
@@ -82,12 +85,9 @@ class WordTokenizer:
         return [b"".join([*map(self.known.__getitem__, w), end]) for w in words]
 
 
-_tokenizers: dict[int, WordTokenizer] = {}
-
-
 def worker_tokenizer(vocabulary: str) -> WordTokenizer:
     """The tokenizer of this Python worker, kept from task to task."""
-    key = hash(vocabulary)
-    if key not in _tokenizers:
-        _tokenizers[key] = WordTokenizer(vocabulary)
-    return _tokenizers[key]
+    cache, key = worker_cache(), f"tokenizer {zlib.crc32(vocabulary.encode())}"
+    if key not in cache:
+        cache[key] = WordTokenizer(vocabulary)
+    return cache[key]

@@ -14,12 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from shoplens.llm.worker_cache import worker_cache
+
 BASE = 0x9E3779B97F4A7C15
 PIECE_BYTES = 1 << 20
 BLOCK_BYTES = 2 << 20
 
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes."""
@@ -30,13 +30,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def powers(n: int, base: int = BASE) -> tuple[np.ndarray, np.ndarray]:
     """``base ** i`` and ``base ** -i`` modulo 2**64 for ``i`` up to ``n``."""
-    if base not in _powers or len(_powers[base][0]) <= n:
+    cache, key = worker_cache(), f"powers {base}"
+    if key not in cache or len(cache[key][0]) <= n:
         size = max(2 * n, PIECE_BYTES) + 1
-        _powers[base] = tuple(
+        cache[key] = tuple(
             np.concatenate(([np.uint64(1)], np.cumprod(np.full(size, factor, np.uint64))))
             for factor in (base, pow(base, -1, 1 << 64))
         )
-    return _powers[base]
+    return cache[key]
 
 
 def word_table(separators: bytes, lower: bool) -> np.ndarray:
