@@ -504,7 +504,9 @@ def returns_summary(events: DataFrame) -> DataFrame:
         F.avg("lag_seconds").alias("mean_lag_seconds"),
     )
     units = (
+        # Returns are counted on distinct rows, so repeated loads must not swell the sales either.
         events.where(is_type(PURCHASE) & F.col("product_id").isNotNull())
+        .distinct()
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units_sold"))
     )
@@ -552,7 +554,7 @@ def user_activity(events: DataFrame) -> DataFrame:
 
 RETURNS_SUMMARY_SQL = """
 WITH m AS ({match}),
-u AS (SELECT product_id, SUM(quantity) AS units FROM live_events
+u AS (SELECT product_id, SUM(quantity) AS units FROM (SELECT DISTINCT * FROM live_events)
       WHERE event_type = 'purchase' AND product_id IS NOT NULL GROUP BY 1),
 g AS (
   SELECT product_id, COUNT(*) AS returns, COUNT(purchase_event_id) AS matched_returns,

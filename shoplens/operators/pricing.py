@@ -8,6 +8,8 @@ over on-sale purchases that carry a price and a quantity.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,11 +100,11 @@ def discount_effectiveness(events: DataFrame, products: DataFrame) -> DataFrame:
 def price_drops(events: DataFrame, products: DataFrame, min_drop: float = 0.1) -> DataFrame:
     """Days when a product's lowest purchase price fell at least ``min_drop`` below its previous selling day's.
 
-    The comparison is exact in cents: ``min * 100 <= previous * (100 - 100 * min_drop)``.
+    The comparison is exact in cents, for any decimal ``min_drop``.
     The window runs over one row per (product, selling day), so even the
     hot product contributes only one row per day.
     """
-    keep_pct = round(100 - 100 * min_drop)
+    kept = 1 - Fraction(str(min_drop))
     days = (
         events.where(
             is_type(PURCHASE)
@@ -122,7 +124,7 @@ def price_drops(events: DataFrame, products: DataFrame, min_drop: float = 0.1) -
         F.lag("_min_cents").over(previous).alias("_prev_cents"),
     ).where(
         F.col("previous_date").isNotNull()
-        & (F.col("_min_cents") * F.lit(100) <= F.col("_prev_cents") * F.lit(keep_pct))
+        & (F.col("_min_cents") * F.lit(kept.denominator) <= F.col("_prev_cents") * F.lit(kept.numerator))
     )
     catalog = catalog_attributes(products, "regular_price").withColumnRenamed("regular_price", "list_price")
     min_price = cents_to_amount("_min_cents")

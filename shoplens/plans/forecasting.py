@@ -79,21 +79,21 @@ def _fit_and_store(ctx: JobContext, regular: DataFrame, ts: str, step: str, mode
     return ctx.warehouse.write_full(params, f"model_{model}")
 
 
-def fit_daily_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_daily_forecast_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit the shop-wide daily model and store its parameters, replacing the previous model."""
-    ctx = job_context(spark, data_dir, "fit_daily_model")
+    ctx = job_context(spark, data_dir, "fit_daily_model", warehouse_dir)
     return _fit_and_store(ctx, regular_daily(ctx.events), "sale_date", "day", "revenue_daily")
 
 
-def fit_hourly_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_hourly_forecast_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit the shop-wide hourly model and store its parameters, replacing the previous model."""
-    ctx = job_context(spark, data_dir, "fit_hourly_model")
+    ctx = job_context(spark, data_dir, "fit_hourly_model", warehouse_dir)
     return _fit_and_store(ctx, regular_hourly(ctx.events), "sale_hour", "hour", "revenue_hourly")
 
 
-def daily_forecast_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_forecast_retrain(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Retrain the daily model, replace it, and write and return the next 30 days' forecast."""
-    ctx = job_context(spark, data_dir, "daily_forecast_retrain")
+    ctx = job_context(spark, data_dir, "daily_forecast_retrain", warehouse_dir)
     model = _fit_and_store(ctx, regular_daily(ctx.events), "sale_date", "day", "revenue_daily")
     out = fc.forecast(model, "day", DAILY_HORIZON).select(
         F.to_date("ts").alias("forecast_date"), "forecast", "lower_bound", "upper_bound"
@@ -101,9 +101,9 @@ def daily_forecast_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctx.warehouse.write_full(out, "forecast_revenue_daily")
 
 
-def hourly_forecast_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_forecast_retrain(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Retrain the hourly model, replace it, and write and return the next 24 hours' forecast."""
-    ctx = job_context(spark, data_dir, "hourly_forecast_retrain")
+    ctx = job_context(spark, data_dir, "hourly_forecast_retrain", warehouse_dir)
     model = _fit_and_store(ctx, regular_hourly(ctx.events), "sale_hour", "hour", "revenue_hourly")
     out = fc.forecast(model, "hour", HOURLY_HORIZON).select(
         F.col("ts").alias("forecast_hour"), "forecast", "lower_bound", "upper_bound"
@@ -111,9 +111,9 @@ def hourly_forecast_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctx.warehouse.write_full(out, "forecast_revenue_hourly")
 
 
-def category_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_daily_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One model per catalog category, fitted in parallel; the next 30 days of each."""
-    ctx = job_context(spark, data_dir, "category_daily_forecast")
+    ctx = job_context(spark, data_dir, "category_daily_forecast", warehouse_dir)
     model = _fit_and_store(
         ctx, regular_by_category(ctx.events, ctx.products), "sale_date", "day", "revenue_daily_category", ["category"]
     )
@@ -122,9 +122,9 @@ def category_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def product_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_daily_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One model per sold product (weekly season from 14 days of history); the next 30 days of each."""
-    ctx = job_context(spark, data_dir, "product_daily_forecast")
+    ctx = job_context(spark, data_dir, "product_daily_forecast", warehouse_dir)
     model = _fit_and_store(ctx, regular_by_product(ctx.events), "sale_date", "day", "revenue_daily_product", ["product_id"])
     return fc.forecast(model, "day", DAILY_HORIZON, ["product_id"]).select(
         "product_id", F.to_date("ts").alias("forecast_date"), "forecast", "lower_bound", "upper_bound"

@@ -110,30 +110,30 @@ def rebuild_product_tables(ctx: JobContext, events: DataFrame) -> dict[str, int]
     }
 
 
-def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write and return gross purchase revenue per UTC day."""
-    return build_daily_revenue(job_context(spark, data_dir, "daily_revenue"))
+    return build_daily_revenue(job_context(spark, data_dir, "daily_revenue", warehouse_dir))
 
 
-def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write and return gross purchase revenue per UTC hour."""
-    return build_hourly_revenue(job_context(spark, data_dir, "hourly_revenue"))
+    return build_hourly_revenue(job_context(spark, data_dir, "hourly_revenue", warehouse_dir))
 
 
-def product_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_kpis(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write and return lifetime KPIs of every catalog row."""
-    return build_product_kpis(job_context(spark, data_dir, "product_kpis"))
+    return build_product_kpis(job_context(spark, data_dir, "product_kpis", warehouse_dir))
 
 
-def product_health_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_health_score(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write product KPIs, then the health score built from them, best first."""
-    ctx = job_context(spark, data_dir, "product_health_score")
+    ctx = job_context(spark, data_dir, "product_health_score", warehouse_dir)
     return build_product_health_score(ctx, build_product_kpis(ctx))
 
 
-def trending_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_score(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write and return the trending score of every viewed catalog product."""
-    return build_trending_score(job_context(spark, data_dir, "trending_score"))
+    return build_trending_score(job_context(spark, data_dir, "trending_score", warehouse_dir))
 
 
 def full_refresh_models(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

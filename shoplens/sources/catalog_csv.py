@@ -36,6 +36,7 @@ def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("nullValue", _READ_NULL_MARKER)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
+        .option("enforceSchema", "false")  # the header must name the columns in order
         .csv(path)
     )
 

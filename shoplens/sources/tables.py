@@ -70,13 +70,22 @@ def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "revenue_forecasts")
 
 
+def _located(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs, hadoop_path = _located(spark, path)
     return fs.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table is a folder of files rather than one file."""
+    fs, hadoop_path = _located(spark, path)
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
 class Warehouse:
     """Derived tables stored as Parquet folders under one root path."""
 
@@ -91,7 +100,7 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return _exists(self.spark, self.path(name))
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)

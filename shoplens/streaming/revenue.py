@@ -7,6 +7,8 @@ update mode: each micro-batch emits the running totals of the windows it
 changed, and ``foreachBatch`` upserts them by key into the revenue table,
 replacing earlier totals.  State is bounded by the watermark; purchases
 arriving behind it are dropped here and repaired by the batch refresh.
+A stream keeps the number of state stores that ``spark.sql.shuffle.partitions``
+names when it first starts.
 """
 
 from __future__ import annotations
@@ -22,24 +24,6 @@ from shoplens.sources.tables import Warehouse
 
 WATERMARK = "10 minutes"
 
-
-def start_with_state_partitions(spark, state_partitions: int | None, start):
-    """Start a stateful query with ``state_partitions`` state stores per operator.
-
-    A stateful query fixes its number of state partitions from
-    ``spark.sql.shuffle.partitions`` when it first starts (later restarts
-    reuse the checkpointed number).  The default is at most one state store
-    per core and never more than the session's shuffle setting; the
-    session setting is restored after the start.
-    """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    n = state_partitions or min(spark.sparkContext.defaultParallelism, int(previous))
-    spark.conf.set(key, str(n))
-    try:
-        return start()
-    finally:
-        spark.conf.set(key, previous)
 _GRAINS = {
     "hour": ("1 hour", "sale_hour"),
     "day": ("1 day", "sale_date"),
@@ -76,7 +60,6 @@ def start_stream_revenue(
     checkpoint: str,
     grain: str = "hour",
     available_now: bool = True,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start keeping ``table`` current from a streaming frame of bus messages."""
     from shoplens.plans.models import (
@@ -98,7 +81,7 @@ def start_stream_revenue(
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return start_with_state_partitions(messages.sparkSession, state_partitions, writer.start)
+    return writer.start()
 
 
 def start_event_dedup(
@@ -106,7 +89,6 @@ def start_event_dedup(
     sink_path: str,
     checkpoint: str,
     available_now: bool = True,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start appending each streamed event once (by event id, within the watermark) to ``sink_path``."""
     events = deduplicated_events(decoded_events(messages)).select(*EVENT_COLUMNS)
@@ -118,4 +100,4 @@ def start_event_dedup(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return start_with_state_partitions(messages.sparkSession, state_partitions, writer.start)
+    return writer.start()
