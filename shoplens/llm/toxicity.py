@@ -22,6 +22,11 @@ from shoplens.llm.wordhash import Texts, hash_words, text_blocks, word_table
 HASH_BITS = 20
 PREFIXES = (4, 5)
 FACTORS = 4
+BATCH = 256
+# Standard deviations by which a term's share of toxic texts must differ from the rest.
+LEAST_SURPRISE = 4
+# Few labels are gone through more often, to take as many steps.
+LEAST_STEPS = 300
 
 # Everything in ASCII but letters ends a word.
 _TABLE = word_table(bytes(b for b in range(128) if not chr(b).isalpha()), lower=True)
@@ -55,10 +60,10 @@ def _fit(x: np.ndarray, y: np.ndarray, epochs: int) -> tuple[float, np.ndarray,
     parameters = [np.array([np.log((y.mean() + 1e-3) / (1 - y.mean() + 1e-3))]), np.zeros(x.shape[1]),
                   rng.normal(0, 0.01, (x.shape[1], FACTORS))]
     first, second, step = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters], 0
-    for _ in range(epochs):
+    for _ in range(max(epochs, LEAST_STEPS * BATCH // len(y))):
         order = rng.permutation(len(y))
-        for at in range(0, len(y), 256):
-            rows = order[at : at + 256]
+        for at in range(0, len(y), BATCH):
+            rows = order[at : at + BATCH]
             xb = x[rows].astype(np.float32)
             bias, weights, vectors = parameters
             sums = xb @ vectors
@@ -81,8 +86,9 @@ def train_toxicity_model(
 ) -> ToxicityModel | None:
     """Fit on up to ``sample_rows`` rows of ``labels(doc_id, label)``, the first by a hash of the id.
 
-    Of the terms found in at least five of these texts, the ``most_terms`` whose
-    share of toxic texts differs most from the rest are used.  None without labels.
+    Of the terms found in at least four of these texts, the ``most_terms`` whose
+    share of toxic texts differs most, and beyond chance, are used.  None without
+    labels.
     """
     chosen = labels.where("label is not null and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = stage(chosen.limit(sample_rows).select("doc_id", F.col("label").cast("string").alias("label")), "toxicity-sample")
@@ -109,8 +115,8 @@ def train_toxicity_model(
     everywhere = np.bincount(np.concatenate(found), minlength=size)
     toxic = np.bincount(np.concatenate([f for f, label in zip(found, y) if label] or [found[0][:0]]), minlength=size)
     share = y.mean()
-    surprise = np.abs(toxic - everywhere * share) / np.sqrt(everywhere * share * (1 - share) + 1)
-    surprise[everywhere < 5] = 0
+    surprise = np.abs(toxic - everywhere * share) / np.sqrt(everywhere * share * (1 - share) + 0.25)
+    surprise[(everywhere < 4) | (surprise < LEAST_SURPRISE)] = 0
     best = np.argsort(-surprise, kind="stable")[:most_terms]
     best = best[surprise[best] > 0]
     column = np.zeros(size, np.int32)
