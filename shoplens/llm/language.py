@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.storage import stage
 from shoplens.llm.wordhash import Texts, text_blocks
 
 HASH_BITS = 13
@@ -77,9 +78,11 @@ def train_language_model(
     A quarter of them fits the temperature, so that scores are probabilities, and
     the least score whose predictions reach ``accuracy``.  None without labels.
     """
-    usable = documents.where("label is not null and length(text) >= 3")
-    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("label", "text")
-    rows = _trigram_counts(sample).collect()
+    usable = documents.where("doc_id is not null and label is not null and length(text) >= 3")
+    # Only ids are sorted; texts are read where they lie.  The sample is bounded, and so is this broadcast.
+    chosen = usable.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    chosen = F.broadcast(stage(chosen, "language-sample"))
+    rows = _trigram_counts(documents.select("doc_id", "text").join(chosen, "doc_id").select("label", "text")).collect()
     languages = sorted({r.label for r in rows})
     if not languages:
         return None
