@@ -11,33 +11,43 @@ another emits variants: one edit always leaves one half as it was.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import broadcast_if_small, stage
 
-SPACES = r"[ \t\r\x0B\x0C]+"
+# White space that separates words of a line, besides the blank.
+SPACES = "\t\r\x0B\x0C"
 ID = ["doc_id", "line"]
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Words of every line, with its document and number."""
-    lines = documents.where("doc_id is not null").select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")
+    """Every line's words joined by single blanks, with its document and number."""
+    text = F.col("text")
+    spaced = reduce(or_, (text.contains(space) for space in SPACES))
+    blanks = F.when(spaced, F.translate(text, SPACES, " " * len(SPACES))).otherwise(text)
+    lines = F.transform(
+        F.split(blanks, "\n"),
+        lambda line: F.when(line.contains("  "), F.array_join(F.array_remove(F.split(line, " "), ""), " ")).otherwise(F.trim(line)),
     )
-    return lines.select(*ID, F.array_remove(F.split("content", SPACES), "").alias("words"))
+    return documents.where("doc_id is not null").select("doc_id", F.posexplode(lines).alias("line", "content"))
+
+
+def _n_words() -> Column:
+    blanks = F.octet_length("content") - F.octet_length(F.replace("content", F.lit(" "), F.lit("")))
+    return F.when(F.col("content") == "", 0).otherwise(blanks + 1)
 
 
 def _halves() -> Column:
     """Hashes of the halves that a line may share with one of as many words, one fewer or one more."""
-    size, hashes = F.size("words"), []
-    for shorter in (size - 1, size):
+    hashes = []
+    for shorter in (F.col("size") - 1, F.col("size")):
         half = F.floor(shorter / 2).cast("int")
-        rest = shorter - half
-        hashes += [
-            F.xxhash64(F.lit("first"), shorter, F.slice("words", 1, half)),
-            F.xxhash64(F.lit("second"), shorter, F.slice("words", size - rest + 1, rest)),
-        ]
+        first, second = (F.call_function("substring_index", "content", F.lit(" "), n) for n in (half, half - shorter))
+        hashes += [F.xxhash64(F.lit("first"), shorter, first), F.xxhash64(F.lit("second"), shorter, second)]
     return F.array(*hashes)
 
 
@@ -88,9 +98,10 @@ def _one_edit(a: str, b: str) -> Column:
 
 
 def _near_repeats(lines: DataFrame) -> DataFrame:
-    """Ids of those ``lines(doc_id, line, words)`` that are one edit away from an earlier one."""
+    """Ids of those ``lines(doc_id, line, content)`` that are one edit away from an earlier one."""
     own = F.struct(*ID)
-    variants = _variants(lines)
+    words = F.split("content", " ")
+    variants = _variants(lines.select(*ID, words.alias("words")))
     meetings = variants.groupBy("variant").agg(
         *(F.min(F.when(F.col("kind") == k, own)).alias(f"first{k}") for k in range(3)), F.count(F.lit(1)).alias("n")
     )
@@ -102,21 +113,21 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
         .select(*ID, F.col("earlier.doc_id").alias("other_doc"), F.col("earlier.line").alias("other_line"))
         .distinct()
     )
-    others = lines.select(F.col("doc_id").alias("other_doc"), F.col("line").alias("other_line"), F.col("words").alias("other_words"))
+    others = lines.select(F.col("doc_id").alias("other_doc"), F.col("line").alias("other_line"), words.alias("other_words"))
+    own_words = lines.select(*ID, words.alias("words")).join(broadcast_if_small(stage(pairs, "near-line-pairs")), ID)
     return (
-        pairs.join(lines, ID).join(others, ["other_doc", "other_line"]).where(_one_edit("words", "other_words"))
+        others.join(own_words, ["other_doc", "other_line"]).where(_one_edit("words", "other_words"))
         .select(*ID).distinct()
     )
 
 
 def repeated_lines(documents: DataFrame, min_words: int, near_min_words: int) -> DataFrame:
     """``doc_id`` and the numbers of its lines that repeat an earlier line."""
-    words = _lines(documents).where(F.size("words") >= min_words)
     lines = stage(
-        words.select(
+        _lines(documents).withColumn("size", _n_words()).where(F.col("size") >= min_words).select(
             *ID,
-            F.unhex(F.md5(F.array_join("words", " "))).alias("content"),
-            F.when(F.size("words") >= near_min_words, _halves()).alias("halves"),
+            F.unhex(F.md5("content")).alias("content"),
+            F.when(F.col("size") >= near_min_words, _halves()).alias("halves"),
         ),
         "lines",
     )
