@@ -156,10 +156,14 @@ def _stationary(phi: np.ndarray) -> bool:
 
 
 def fit_ar(remainder: np.ndarray, max_order: int = MAX_AR_ORDER) -> tuple[np.ndarray, float]:
-    """AR coefficients (order chosen by AICc on a common sample) and the innovation standard deviation."""
+    """AR coefficients and the innovation standard deviation.
+
+    AICc chooses the order on a common sample, from 0 to ``max_order`` or to
+    what leaves more points than parameters.
+    """
     r = np.asarray(remainder, dtype=float)
     n = len(r)
-    pmax = int(min(max_order, max(0, n // 10)))
+    pmax = min(max_order, max(0, (n - 3) // 2))
     if n < 3:
         return np.zeros(0), 0.0
     target = r[pmax:]
@@ -187,7 +191,7 @@ def fit_ar(remainder: np.ndarray, max_order: int = MAX_AR_ORDER) -> tuple[np.nda
     return best[1], best[2]
 
 
-def _fit_one(keys: list[str], step: str, min_season_cycles: int):
+def _fit_one(keys: list[str], step: str, min_season_cycles: int, max_order: int):
     step_delta = pd.Timedelta(days=1) if step == "day" else pd.Timedelta(hours=1)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -225,7 +229,7 @@ def _fit_one(keys: list[str], step: str, min_season_cycles: int):
         if float(np.max(np.abs(remainder))) <= 1e-9 * scale:
             phi, sigma = np.zeros(0), 0.0
         else:
-            phi, sigma = fit_ar(remainder)
+            phi, sigma = fit_ar(remainder, max_order)
         tail = remainder[-len(phi):].tolist() if len(phi) else []
         row.update(
             period=period,
@@ -242,25 +246,37 @@ def _fit_one(keys: list[str], step: str, min_season_cycles: int):
     return fit
 
 
-def fit_models(series: DataFrame, ts: str, value: str, step: str, keys: Sequence[str] = (), min_season_cycles: int = 2) -> DataFrame:
-    """One parameter row per series of a regular series frame (see :func:`regularize`)."""
+def fit_models(
+    series: DataFrame,
+    ts: str,
+    value: str,
+    step: str,
+    keys: Sequence[str] = (),
+    min_season_cycles: int = 2,
+    max_order: int = MAX_AR_ORDER,
+) -> DataFrame:
+    """One parameter row per series of a regular series frame (see :func:`regularize`).
+
+    A season needs ``min_season_cycles`` full cycles; ``max_order`` is the
+    longest lag that the autoregressive part may use.
+    """
     keys = _keys(keys)
     key_fields = [series.schema[k] for k in keys]
     keyed, by = _keyed(series, keys)
     rows = keyed.select(*by, F.col(ts).cast("timestamp").alias("ts"), F.col(value).cast("double").alias("value"))
     schema = T.StructType([*key_fields, *PARAMETER_FIELDS])
     # The fits are CPU work in Python, not bytes: spread the series over the
-    # cluster's cores with an explicit repartition, which adaptive execution
+    # session's shuffle partitions with an explicit repartition, which adaptive execution
     # does not coalesce (it would merge a small input into a single task).
     # Its hash partitioning on the series keys already satisfies the
     # grouping, so no second shuffle follows.
     spread = rows.repartition(python_slots(series), *by)
-    return spread.groupBy(*by).applyInPandas(_fit_one(keys, step, min_season_cycles), schema)
+    return spread.groupBy(*by).applyInPandas(_fit_one(keys, step, min_season_cycles, max_order), schema)
 
 
 def python_slots(df: DataFrame) -> int:
-    """Tasks to spread Python work over: two per core of the cluster."""
-    return max(1, df.sparkSession.sparkContext.defaultParallelism) * 2
+    """Tasks to spread Python work over: as many as the session shuffles into."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _psi(phi: np.ndarray, horizon: int) -> np.ndarray:

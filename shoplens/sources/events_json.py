@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.schemas import EVENT_COLUMNS, EVENT_SCHEMA
+from shoplens.schemas import EVENT_COLUMNS
+from shoplens.sources.messages import decode_messages
 from shoplens.sources.tables import Warehouse
 
 # ISO-8601 with microseconds and a numeric UTC offset (+00:00 in a UTC session).
@@ -30,14 +31,16 @@ def write_events_json(events: DataFrame, path: str) -> None:
     encode_events(events).select("value").write.mode("overwrite").text(path)
 
 
-def read_events_json(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
-    """Read newline-delimited event JSON against the fixed schema; any bad line fails the read."""
-    return (
-        spark.read.schema(EVENT_SCHEMA)
-        .option("mode", mode)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .json(path)
-    )
+def read_events_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read newline-delimited event JSON by the fixed schema, with the type rules of bus messages.
+
+    A line that is no JSON object, or has a field of the wrong type, fails the
+    job that reads it; so does an empty line.
+    """
+    lines = decode_messages(spark.read.text(path), "value")
+    fault = F.raise_error(F.concat(F.lit("Unreadable event line ("), "reason", F.lit("): "), F.substring("value", 1, 200)))
+    checked = F.when(F.col("reason").isNull(), F.col("event_id")).otherwise(fault.cast("string"))
+    return lines.withColumn("event_id", checked).select(EVENT_COLUMNS)
 
 
 def load_events(spark: SparkSession, path: str, warehouse: Warehouse, table: str = "events") -> tuple[DataFrame, int]:
@@ -52,6 +55,8 @@ def load_events(spark: SparkSession, path: str, warehouse: Warehouse, table: str
     rows = read_events_json(spark, path).observe(observation, F.count(F.lit(1)).alias("rows"))
     load_id = F.lit(_load_id())
     staged = rows.withColumn("event_date", F.to_date("event_timestamp")).withColumn("load_id", load_id)
+    # One writer per day, or several for a large one, keeps the files of a day few.
+    staged = staged.hint("rebalance", "event_date")
     warehouse.append(staged, table, partition_by=["event_date", "load_id"])
     loaded = observation.get["rows"]
     written = warehouse.read(table).where(F.col("load_id") == load_id).select(*EVENT_COLUMNS)

@@ -50,6 +50,8 @@ _ACCEPTED = {
 }
 # Valid JSON whose first non-whitespace character is '{' is an object.
 _OBJECT_TEXT = r"^[ \t\n\r]*\{"
+# Date, time of day and an optional numeric offset; a cast alone would take "12:30" as today's.
+_ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
 
 
 def _value(v: Column, name: str, kind: str) -> Column:
@@ -80,7 +82,8 @@ def _fields_ok() -> Column:
     for name, kind in FIELD_TYPES.items():
         ok = ok & F.col(f"_type_{name}").rlike(f"^(VOID|{_ACCEPTED[kind]})$")
     raw_ts = F.col("_raw_ts")
-    return ok & (raw_ts.isNull() | raw_ts.try_cast("timestamp").isNotNull())
+    readable = raw_ts.rlike(_ISO_TIMESTAMP) & raw_ts.try_cast("timestamp").isNotNull()
+    return ok & (raw_ts.isNull() | readable)
 
 
 def _reason() -> Column:

@@ -36,7 +36,7 @@ def decoded_events(messages: DataFrame) -> DataFrame:
 
 
 def deduplicated_events(events: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """Each event id once, within an event-time watermark."""
+    """Each event id once, within an event-time watermark; events without a time are left out."""
     return (
         events.where(F.col("event_id").isNotNull() & F.col("event_timestamp").isNotNull())
         .withWatermark("event_timestamp", watermark)
@@ -44,6 +44,21 @@ def deduplicated_events(events: DataFrame, watermark: str = WATERMARK) -> DataFr
     )
 
 
+def deduplicated_messages(events: DataFrame, watermark: str = WATERMARK) -> DataFrame:
+    """Each event id once, events without a time included.
+
+    Those stand at the watermark's width before their publish time: never late,
+    and never ahead of the events that move the watermark.
+    """
+    published = F.col("publish_time") - F.expr(f"INTERVAL {watermark}")
+    return (
+        events.where(F.col("event_id").isNotNull())
+        .withColumn("seen", F.coalesce("event_timestamp", published))
+        .withWatermark("seen", watermark)
+        .dropDuplicatesWithinWatermark(["event_id"])
+    )
+
+
 def running_revenue(events: DataFrame, grain: str = "hour", watermark: str = WATERMARK) -> DataFrame:
     """Running purchase revenue per tumbling window of ``grain`` (``hour`` or ``day``)."""
     width, name = _GRAINS[grain]
@@ -91,7 +106,7 @@ def start_event_dedup(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start appending each streamed event once (by event id, within the watermark) to ``sink_path``."""
-    events = deduplicated_events(decoded_events(messages)).select(*EVENT_COLUMNS)
+    events = deduplicated_messages(decoded_events(messages)).select(*EVENT_COLUMNS)
     writer = (
         events.writeStream.format("parquet")
         .option("path", sink_path)

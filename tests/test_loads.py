@@ -87,6 +87,35 @@ def test_backfill_with_a_bad_line_appends_nothing(spark, sf0001):
     assert ctx.warehouse.read("events").count() == before
 
 
+@pytest.mark.parametrize(
+    "line",  # made-up faulty lines
+    [
+        '{"event_id": 7}',
+        '{"event_id": "evt-x", "event_timestamp": 1754200000}',
+        '{"event_id": "evt-x", "event_timestamp": "12:30:00"}',
+        '[{"event_id": "evt-x"}, {"event_id": "evt-y"}]',
+        "",
+    ],
+)
+def test_backfill_rejects_lines_of_wrong_type(spark, sf0001, line):
+    ctx = job_context(spark, sf0001, "backfill_types")
+    path = ctx.warehouse.path("typed_json")
+    spark.createDataFrame([('{"event_id": "evt-a"}',), (line,)], "value string").coalesce(1).write.text(path)
+    with pytest.raises(Exception, match="Unreadable event line"):
+        loads.load_backfill(spark, path, ctx.warehouse)
+
+
+def test_backfill_reads_every_form_of_timestamp(spark, sf0001):
+    ctx = job_context(spark, sf0001, "backfill_stamps")
+    path = ctx.warehouse.path("stamped_json")
+    stamps = ["2025-06-02T10:00:00+00:00", "2025-06-02T10:00:00Z", "2025-06-02T15:30:00.000+05:30", "2025-06-02 10:00:00"]
+    lines = [(f'{{"event_id": "evt-{i}", "event_timestamp": "{stamp}"}}',) for i, stamp in enumerate(stamps)]
+    spark.createDataFrame(lines, "value string").write.text(path)
+    rows, count = loads.load_backfill(spark, path, ctx.warehouse)
+    assert count == len(stamps)
+    assert [r[0] for r in rows.select(F.col("event_timestamp").cast("string")).distinct().collect()] == ["2025-06-02 10:00:00"]
+
+
 def test_encoded_messages_decode_back(spark, odd):
     from shoplens.sources.messages import decode_messages
 
