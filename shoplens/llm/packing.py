@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.storage import stage
 from shoplens.llm.tokens import worker_tokenizer
+from shoplens.llm.wordhash import text_blocks
 
-# Rows tokenised together.
-BATCH_ROWS = 256
 # Pieces of one packing task, and sequences it keeps open.
 TASK_PIECES = 100_000
 OPEN_SEQUENCES = 16_384
@@ -67,19 +66,17 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int) -> DataFr
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = worker_tokenizer(vocabulary)
-        for batch in batches:
-            for first in range(0, len(batch), BATCH_ROWS):
-                part = batch.slice(first, BATCH_ROWS)
-                rows = [
-                    (doc_id, at // size, at // 4, len(ids := data[at : at + size]) // 4, zlib.crc32(ids))
-                    for doc_id, data in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist()))
-                    for at in range(0, len(data), size)
-                ]
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-                yield pa.record_batch(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"],
-                )
+        for texts in text_blocks(batches):
+            rows = [
+                (doc_id, at // size, at // 4, len(ids := data[at : at + size]) // 4, zlib.crc32(ids))
+                for doc_id, data in zip(texts.ids.to_pylist(), tokenizer.encode(texts))
+                for at in range(0, len(data), size)
+            ]
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+            yield pa.record_batch(
+                [pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                names=["doc_id", "piece", "start", "length", "ids_crc32"],
+            )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, _PIECES)
 

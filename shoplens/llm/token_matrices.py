@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.packing import BATCH_ROWS
 from shoplens.llm.tokens import worker_tokenizer
+from shoplens.llm.wordhash import text_blocks
 
 # Tokens gathered before they are packed, and rows of one matrix.
 BLOCK_TOKENS = 8_000_000
@@ -123,15 +123,13 @@ def token_matrices(documents: DataFrame, vocabulary: str, capacity: int = 4096)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, pieces, held = worker_tokenizer(vocabulary), [], 0
-        for batch in batches:
-            for first in range(0, len(batch), BATCH_ROWS):
-                part = batch.slice(first, BATCH_ROWS)
-                for doc_id, data in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist())):
-                    pieces += [(doc_id, at // 4, data[at : at + size]) for at in range(0, len(data), size)]
-                    held += len(data) // 4
-                    if held >= BLOCK_TOKENS:
-                        yield from _matrices(pieces, capacity)
-                        pieces, held = [], 0
+        for texts in text_blocks(batches):
+            for doc_id, data in zip(texts.ids.to_pylist(), tokenizer.encode(texts)):
+                pieces += [(doc_id, at // 4, data[at : at + size]) for at in range(0, len(data), size)]
+                held += len(data) // 4
+                if held >= BLOCK_TOKENS:
+                    yield from _matrices(pieces, capacity)
+                    pieces, held = [], 0
         if pieces:
             yield from _matrices(pieces, capacity)
 

@@ -1,22 +1,32 @@
 """Token ids of whole texts by a lower-casing word-level BPE vocabulary file.
 
 The vocabulary never merges across white space, so a text's ids are those of its
-words in a row.  Words repeat far more often than texts, so each worker keeps the
-ids of words it has met.
+words in a row.  Words repeat far more often than texts: numpy hashes all words of
+a block of texts, and each worker keeps the ids of words it has met.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterable
 
+import numpy as np
+
+from shoplens.llm.wordhash import WHITESPACE, Texts, hash_words, word_table
 from shoplens.llm.worker_cache import worker_cache
 
 END_OF_TEXT = 1
 # Words whose ids one Python worker keeps.
-KEPT_WORDS = 600_000
-PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+KEPT_WORDS = 1_000_000
+PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'"
+# Up to here letters are never composed, and each is written in one way.
+LAST_LATIN = "\u024f"
+# Byte-level vocabularies write bytes without a printable Latin-1 character as those from 256 on.
+_UNPRINTABLE = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+
+_FOLDED, _AS_IS = word_table(WHITESPACE, lower=True), word_table(WHITESPACE, lower=False)
+_IS_MARK = np.isin(np.arange(256), np.frombuffer(PUNCTUATION, np.uint8))
+_IS_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -25,8 +35,20 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
+def _as_bytes(word: str) -> str | None:
+    """A word of Latin letters as the vocabulary spells it, one character per byte; None for all other words."""
+    lower = word.lower()
+    if not lower.isalpha() or max(word) > LAST_LATIN or max(lower) > LAST_LATIN:
+        return None
+    return lower if lower.isascii() else lower.encode().decode("latin-1").translate(_UNPRINTABLE)
+
+
 class WordTokenizer:
-    """Turns texts into little-endian 32-bit ids."""
+    """Turns texts into little-endian 32-bit ids.
+
+    Known words are sorted by hash; ``begin`` and ``count`` say where in ``ids``
+    theirs lie.  The ids of single punctuation marks come first there.
+    """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
@@ -35,54 +57,59 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.word_end = {i for word, i in self.tokenizer.get_vocab().items() if word.endswith("</w>")}
-        self.known: dict[bytes, bytes] = {}
-        self.letters: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _learn_letters(self, words: list[str]) -> None:
-        """Encode words of letters together; each ends with a token that marks a word end."""
-        for first in range(0, len(words), 1000):
-            part = words[first : first + 1000]
-            ids, begin, found = self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, 0, []
-            for end, i in enumerate(ids, 1):
-                if i in self.word_end:
-                    found.append(b"".join(x.to_bytes(4, "little") for x in ids[begin:end]))
-                    begin = end
-            if len(found) != len(part):
-                found = [self._ids(word) for word in part]
-            self.letters.update(zip(part, found))
-
-    def _learn(self, words: Iterable[bytes]) -> None:
-        split = {}
-        for word in words:
-            text = word.decode()
-            core = text.rstrip(PUNCTUATION)
-            tail = text[len(core) :]
-            if not core.isalpha():
-                split[word] = (text, None)
-            else:
-                split[word] = (core.lower() if core.isascii() else core, tail)
-        self._learn_letters(list({core for core, tail in split.values() if tail is not None} - self.letters.keys()))
-        for word, (core, tail) in split.items():
-            if tail is None:
-                self.known[word] = self._ids(core)
-            else:
-                if tail and tail not in self.letters:
-                    self.letters[tail] = self._ids(tail)
-                self.known[word] = self.letters[core] + (self.letters[tail] if tail else b"")
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of every text, then ``END_OF_TEXT``; a null text is empty."""
-        if len(self.known) + len(self.letters) > 2 * KEPT_WORDS:
-            self.known.clear()
-            self.letters.clear()
-        words = [(text or "").encode().split() for text in texts]
-        self._learn(set().union(*words) - self.known.keys())
-        end = END_OF_TEXT.to_bytes(4, "little")
-        return [b"".join([*map(self.known.__getitem__, w), end]) for w in words]
+        self.model = self.tokenizer.model
+        self.marks = np.zeros(128, np.uint32)
+        for mark in PUNCTUATION:
+            (self.marks[mark],) = self.tokenizer.encode(chr(mark), add_special_tokens=False).ids
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.ids = np.zeros(0, np.uint64), self.marks
+        self.begin, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        letters = [_as_bytes(word) for word in words]
+        ids, counts = [], []
+        for tokens in map(self.model.tokenize, filter(None, letters)):
+            ids += [token.id for token in tokens]
+            counts.append(len(tokens))
+        plain = np.array([word is not None for word in letters])
+        others = [w for w, is_plain in zip(words, plain) if not is_plain]
+        for first in range(0, len(others), 1000):
+            part = others[first : first + 1000]
+            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids += found.ids
+            counts += np.bincount(np.array(found.word_ids, np.int64), minlength=len(part)).tolist()
+        count = np.array(counts, np.int64)
+        hashes = np.concatenate([self.hashes, hashes[plain], hashes[~plain]])
+        order = np.argsort(hashes, kind="stable")
+        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(count) - count])[order]
+        self.count = np.concatenate([self.count, count])[order]
+        self.hashes, self.ids = hashes[order], np.concatenate([self.ids, np.array(ids, np.uint32)])
+
+    def encode(self, texts: Texts) -> list[bytes]:
+        """Ids of every text, then ``END_OF_TEXT``."""
+        # Capitals may compose with a combining mark (bytes 0xCC and 0xCD) where small letters don't.
+        combining = (texts.data == 0xCC) | (texts.data == 0xCD)
+        whole, starts, ends, bounds, shorter = hash_words(texts, _AS_IS if combining.any() else _FOLDED, (-1,))
+        # Most words with punctuation end in one mark: looked up apart from it, they are known sooner.
+        marked = (ends - starts > 1) & _IS_MARK[texts.data[ends - 1]] & _IS_LETTER[texts.data[ends - 2]]
+        hashes, first, word = np.unique(np.where(marked, shorter, whole), return_index=True, return_inverse=True)
+        if len(self.hashes) > KEPT_WORDS:
+            self._forget()
+        new = ~np.isin(hashes, self.hashes, assume_unique=True)
+        if new.any():
+            at = first[new]
+            data = texts.data.tobytes()
+            self._learn(hashes[new], [data[a:b].decode() for a, b in zip(starts[at].tolist(), (ends - marked)[at].tolist())])
+        known = np.searchsorted(self.hashes, hashes)[word]
+        # Two places per word: its own ids and its mark.
+        begin = np.column_stack([self.begin[known], texts.data[ends - 1]]).ravel()
+        count = np.column_stack([self.count[known], marked]).ravel()
+        upto = np.concatenate([[0], np.cumsum(count)])
+        ids = self.ids[np.repeat(begin - upto[:-1], count) + np.arange(upto[-1])].astype("<u4")
+        cuts, end = upto[2 * bounds].tolist(), END_OF_TEXT.to_bytes(4, "little")
+        return [ids[a:b].tobytes() + end for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 def worker_tokenizer(vocabulary: str) -> WordTokenizer:

@@ -95,14 +95,16 @@ def _piece_hashes(
     up, down = powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(letters * up[: len(data)], out=total[1:])
-    shorter = [mix((total[np.minimum(ends, starts + k)] - total[starts]) * down[starts]) for k in prefixes]
+    stops = [np.minimum(ends, starts + k) if k > 0 else np.maximum(starts, ends + k) for k in prefixes]
+    shorter = [mix((total[stop] - total[starts]) * down[starts]) for stop in stops]
     return mix((total[ends] - total[starts]) * down[starts]), starts, ends, *shorter
 
 
 def hash_words(texts: Texts, table: np.ndarray, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
     """Hashes of all words, their first and last byte places, and where each text's words begin in that list.
 
-    Then, for each of ``prefixes``, hashes of the words' first so many bytes.
+    Then, for each of ``prefixes``, hashes of the words' first so many bytes, or of
+    all but the last so many where it is negative.
     """
     found, begin, size = [], 0, len(texts.data)
     while begin < size:
