@@ -3,7 +3,7 @@
 A series is a long frame ``(keys..., ts, value)``.  The pipeline of a fit:
 
 1. :func:`regularize` -- one row per step from each series' first to last
-   bucket, missing steps filled with 0 (``sequence`` + ``explode`` + join);
+   bucket, missing steps filled with 0 (``lead`` + ``sequence`` + ``explode``);
 2. :func:`decompose` -- least-squares trend ``a + b*t``, the mean detrended
    value per position in the season, and the remainder (all DataFrame
    aggregates: ``regr_slope``/``regr_intercept`` and a grouped mean);
@@ -29,7 +29,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,26 +61,26 @@ def _keyed(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
 def regularize(series: DataFrame, ts: str, value: str, step: str, keys: Sequence[str] = ()) -> DataFrame:
     """One row per ``step`` from each series' first to last non-null ``ts``; gaps and null values become 0.
 
-    Output ``(keys..., ts, value)`` with the input's column names.
+    Output ``(keys..., ts, value)`` with the input's column names.  Every bucket
+    brings the empty ones up to the next along, so the input is read once.
     """
-    keys = _keys(keys)
     present = series.where(F.col(ts).isNotNull())
     for k in keys:
         present = present.where(F.col(k).isNotNull())
-    bucket = F.col(ts).cast("timestamp")
-    spans = present.groupBy(*keys).agg(F.min(bucket).alias("_lo"), F.max(bucket).alias("_hi"))
-    grid = spans.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr(f"INTERVAL {STEPS[step]}"))).alias("_ts"))
-    totals = present.groupBy(*keys, bucket.alias("_ts")).agg(F.sum(value).alias("_v"))
-    out_ts = F.to_date("_ts") if isinstance(series.schema[ts].dataType, T.DateType) else F.col("_ts")
-    return grid.join(totals, [*keys, "_ts"], "left").select(
-        *keys, out_ts.alias(ts), F.coalesce(F.col("_v"), F.lit(0.0)).cast("double").alias(value)
+    present, by = _keyed(present, keys)
+    totals = present.groupBy(*by, F.col(ts).cast("timestamp").alias("_ts")).agg(F.sum(value).alias("_v"))
+    one = F.expr(f"INTERVAL {STEPS[step]}")
+    following = F.lead("_ts").over(Window.partitionBy(*by).orderBy("_ts"))
+    filled = totals.withColumn("_until", F.coalesce(following - one, F.col("_ts"))).select(
+        *keys, "_ts", "_v", F.explode(F.sequence("_ts", "_until", one)).alias("_bucket")
     )
+    out_ts = F.to_date("_bucket") if isinstance(series.schema[ts].dataType, T.DateType) else F.col("_bucket")
+    amount = F.when(F.col("_bucket") == F.col("_ts"), F.col("_v"))
+    return filled.select(*keys, out_ts.alias(ts), F.coalesce(amount, F.lit(0.0)).cast("double").alias(value))
 
 
 def with_index(series: DataFrame, ts: str, step: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``t``: whole steps since the series' first bucket."""
-    from pyspark.sql import Window
-
     keyed, by = _keyed(series, keys)
     micros = F.unix_micros(F.col(ts).cast("timestamp"))
     first = F.min(micros).over(Window.partitionBy(*by))

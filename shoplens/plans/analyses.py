@@ -158,5 +158,7 @@ def category_health_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir, "category_health_rollup")
     kpis = ctx.warehouse.stage(product_ops.product_kpis(ctx.events, ctx.products), "kpis")
     metrics = ctx.warehouse.stage(product_ops.health_metrics(kpis, ctx.events, carry=["category"]), "metrics")
-    scored = product_ops.product_health_score(metrics, carry=["category"])
+    scored = product_ops.product_health_score(
+        metrics, carry=["category"], stage=lambda ranks: ctx.warehouse.stage(ranks, "health_ranks")
+    )
     return product_ops.category_health_rollup(kpis, scored)

@@ -1,7 +1,8 @@
 """Forecast jobs: regular series, decomposition, model fits, retraining and accuracy.
 
 Stored models are parameter tables, one row per series, replaced on every
-training run; forecasts are computed from them without refitting.
+training run; forecasts are computed from them without refitting.  Training
+jobs use the whole series unless ``finished_only`` leaves out its newest day or hour.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from shoplens.plans.context import JobContext, job_context
 
 DAILY_HORIZON = 30
 HOURLY_HORIZON = 24
+BACKTEST_ORIGINS = 28
+BACKTEST_HORIZON = 7
 
 
 def regular_daily(events: DataFrame) -> DataFrame:
@@ -73,59 +76,79 @@ def decompose_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decomposed(ctx, regular_hourly(ctx.events), "sale_hour", "hour")
 
 
-def _fit_and_store(ctx: JobContext, regular: DataFrame, ts: str, step: str, model: str, keys=()) -> DataFrame:
+def _fit_and_store(
+    ctx: JobContext, regular: DataFrame, ts: str, step: str, model: str, keys=(), finished_only: bool = False
+) -> DataFrame:
+    """Fit and store one model per series; ``finished_only`` leaves out the newest day or hour, which may still fill up."""
     staged = ctx.warehouse.stage(regular, f"training_{model}")
+    if finished_only:
+        staged = staged.where(F.col(ts) < staged.select(F.max(ts)).scalar())
     params = fc.fit_models(staged, ts, "total_revenue", step, keys).withColumn("trained_at", F.current_timestamp())
     return ctx.warehouse.write_full(params, f"model_{model}")
 
 
-def fit_daily_forecast_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fit_daily_forecast_model(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, finished_only: bool = False
+) -> DataFrame:
     """Fit the shop-wide daily model and store its parameters, replacing the previous model."""
     ctx = job_context(spark, data_dir, "fit_daily_model", warehouse_dir)
-    return _fit_and_store(ctx, regular_daily(ctx.events), "sale_date", "day", "revenue_daily")
+    return _fit_and_store(ctx, regular_daily(ctx.events), "sale_date", "day", "revenue_daily", finished_only=finished_only)
 
 
-def fit_hourly_forecast_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fit_hourly_forecast_model(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, finished_only: bool = False
+) -> DataFrame:
     """Fit the shop-wide hourly model and store its parameters, replacing the previous model."""
     ctx = job_context(spark, data_dir, "fit_hourly_model", warehouse_dir)
-    return _fit_and_store(ctx, regular_hourly(ctx.events), "sale_hour", "hour", "revenue_hourly")
+    return _fit_and_store(ctx, regular_hourly(ctx.events), "sale_hour", "hour", "revenue_hourly", finished_only=finished_only)
 
 
-def daily_forecast_retrain(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def daily_forecast_retrain(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, finished_only: bool = False
+) -> DataFrame:
     """Retrain the daily model, replace it, and write and return the next 30 days' forecast."""
     ctx = job_context(spark, data_dir, "daily_forecast_retrain", warehouse_dir)
-    model = _fit_and_store(ctx, regular_daily(ctx.events), "sale_date", "day", "revenue_daily")
+    model = _fit_and_store(ctx, regular_daily(ctx.events), "sale_date", "day", "revenue_daily", finished_only=finished_only)
     out = fc.forecast(model, "day", DAILY_HORIZON).select(
         F.to_date("ts").alias("forecast_date"), "forecast", "lower_bound", "upper_bound"
     )
     return ctx.warehouse.write_full(out, "forecast_revenue_daily")
 
 
-def hourly_forecast_retrain(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def hourly_forecast_retrain(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, finished_only: bool = False
+) -> DataFrame:
     """Retrain the hourly model, replace it, and write and return the next 24 hours' forecast."""
     ctx = job_context(spark, data_dir, "hourly_forecast_retrain", warehouse_dir)
-    model = _fit_and_store(ctx, regular_hourly(ctx.events), "sale_hour", "hour", "revenue_hourly")
+    model = _fit_and_store(ctx, regular_hourly(ctx.events), "sale_hour", "hour", "revenue_hourly", finished_only=finished_only)
     out = fc.forecast(model, "hour", HOURLY_HORIZON).select(
         F.col("ts").alias("forecast_hour"), "forecast", "lower_bound", "upper_bound"
     )
     return ctx.warehouse.write_full(out, "forecast_revenue_hourly")
 
 
-def category_daily_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def category_daily_forecast(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, finished_only: bool = False
+) -> DataFrame:
     """One model per catalog category, fitted in parallel; the next 30 days of each."""
     ctx = job_context(spark, data_dir, "category_daily_forecast", warehouse_dir)
     model = _fit_and_store(
-        ctx, regular_by_category(ctx.events, ctx.products), "sale_date", "day", "revenue_daily_category", ["category"]
+        ctx, regular_by_category(ctx.events, ctx.products), "sale_date", "day", "revenue_daily_category", ["category"],
+        finished_only,
     )
     return fc.forecast(model, "day", DAILY_HORIZON, ["category"]).select(
         "category", F.to_date("ts").alias("forecast_date"), "forecast", "lower_bound", "upper_bound"
     )
 
 
-def product_daily_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def product_daily_forecast(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, finished_only: bool = False
+) -> DataFrame:
     """One model per sold product (weekly season from 14 days of history); the next 30 days of each."""
     ctx = job_context(spark, data_dir, "product_daily_forecast", warehouse_dir)
-    model = _fit_and_store(ctx, regular_by_product(ctx.events), "sale_date", "day", "revenue_daily_product", ["product_id"])
+    model = _fit_and_store(
+        ctx, regular_by_product(ctx.events), "sale_date", "day", "revenue_daily_product", ["product_id"], finished_only
+    )
     return fc.forecast(model, "day", DAILY_HORIZON, ["product_id"]).select(
         "product_id", F.to_date("ts").alias("forecast_date"), "forecast", "lower_bound", "upper_bound"
     )
@@ -237,10 +260,6 @@ FROM e GROUP BY 1, 2
 """
 
 
-BACKTEST_ORIGINS = 28
-BACKTEST_HORIZON = 7
-
-
 def backtest_daily(regular: DataFrame, origins: int = BACKTEST_ORIGINS, horizon: int = BACKTEST_HORIZON) -> DataFrame:
     """Rolling-origin backtest of the daily model on a regular daily series.
 
@@ -269,13 +288,15 @@ def backtest_daily(regular: DataFrame, origins: int = BACKTEST_ORIGINS, horizon:
     )
 
 
-def daily_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_forecast_backtest(
+    spark: SparkSession, data_dir: str, origins: int = BACKTEST_ORIGINS, horizon: int = BACKTEST_HORIZON
+) -> DataFrame:
     """Error of the daily model per forecast step over rolling origins (MAE, RMSE, MAPE)."""
     ctx = job_context(spark, data_dir, "daily_forecast_backtest")
     regular = ctx.warehouse.stage(regular_daily(ctx.events), "regular_daily")
     error = F.col("actual") - F.col("forecast")
     return (
-        backtest_daily(regular)
+        backtest_daily(regular, origins, horizon)
         .groupBy("step")
         .agg(
             F.count(F.lit(1)).alias("origins"),
@@ -320,13 +341,15 @@ def backtest_daily_by(
     )
 
 
-def category_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_forecast_backtest(
+    spark: SparkSession, data_dir: str, origins: int = BACKTEST_ORIGINS, horizon: int = BACKTEST_HORIZON
+) -> DataFrame:
     """Error of the per-category daily models per forecast step over rolling origins."""
     ctx = job_context(spark, data_dir, "category_forecast_backtest")
     regular = ctx.warehouse.stage(regular_by_category(ctx.events, ctx.products), "regular_by_category")
     error = F.col("actual") - F.col("forecast")
     return (
-        backtest_daily_by(regular, ["category"])
+        backtest_daily_by(regular, ["category"], origins, horizon)
         .groupBy("category", "step")
         .agg(
             F.count(F.lit(1)).alias("origins"),

@@ -89,7 +89,7 @@ def build_product_health_score(ctx: JobContext, kpis: DataFrame, events: DataFra
     """Score from this run's stored KPIs; the metrics are staged before ranking."""
     events = ctx.events if events is None else events
     metrics = ctx.warehouse.stage(product_ops.health_metrics(kpis, events), "health_metrics")
-    scored = product_ops.product_health_score(metrics)
+    scored = product_ops.product_health_score(metrics, stage=lambda ranks: ctx.warehouse.stage(ranks, "health_ranks"))
     stored = ctx.warehouse.write_full(scored, "product_health_score")
     return stored.orderBy(F.desc("health_score"))
 

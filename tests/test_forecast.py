@@ -163,3 +163,9 @@ def test_category_backtest_agrees_with_the_shop_backtest_on_one_series(spark, sf
     )
     summary = forecasting.category_forecast_backtest(spark, sf001).collect()
     assert summary and all(r.mae <= r.rmse + 1e-9 for r in summary)
+
+
+def test_finished_only_leaves_the_newest_day_out_of_training(spark, sf001):
+    whole = forecasting.fit_daily_forecast_model(spark, sf001).first()
+    finished = forecasting.fit_daily_forecast_model(spark, sf001, finished_only=True).first()
+    assert (finished.n, finished.last_t) == (whole.n - 1, whole.last_t - 1)
