@@ -156,14 +156,14 @@ def repeated_lines(documents: DataFrame, min_words: int, near_min_words: int) ->
     )
 
 
-def remove_repeated_lines(documents: DataFrame, min_words: int = 3, near_min_words: int = 10) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, min_words: int = 1, near_min_words: int = 10) -> DataFrame:
     """The documents without lines that occur earlier in the corpus.
 
     Earlier means in a document of smaller ``doc_id``, or further up in its own.
     Lines are compared by their words; those of ``near_min_words`` or more also
     count as repeated when one word changed, added or deleted makes them equal to
-    an earlier line.  Lines are judged on the texts as given, and lines of fewer
-    than ``min_words`` words always stay.
+    an earlier line.  Lines are judged on the texts as given.  Empty lines always
+    stay, as do lines of fewer than ``min_words`` words.
 
     Returns all columns, with ``text`` holding the kept lines, and ``n_lines`` and
     ``n_removed`` (in place of columns of these names).  A null text stays null with

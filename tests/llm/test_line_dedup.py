@@ -18,7 +18,7 @@ def expected(rows, near_from=10):
         kept = []
         for line in [] if text is None else text.split("\n"):
             words = line.encode().split()
-            known = len(words) >= 3 and any(
+            known = len(words) >= 1 and any(
                 words == w or len(words) >= near_from and len(w) >= near_from and near(words, w) for w in seen
             )
             kept += [] if known else [line]
@@ -53,3 +53,8 @@ def test_odd_rows(make_documents):
     rows = sorted((r.doc_id or 0, r.text) for r in remove_repeated_lines(documents).collect())
     assert rows[0] == (0, "a b c\na b c") and rows[-1] == (5, "")
     assert remove_repeated_lines(documents.limit(0)).count() == 0
+
+
+def test_short_lines_repeat_too(make_documents):
+    documents = make_documents([(1, "Menu\n\nRead more\nMenu"), (2, "Read  more\n\nMenu\nnew")])
+    assert {r.doc_id: r.text for r in remove_repeated_lines(documents).collect()} == {1: "Menu\n\nRead more", 2: "\nnew"}
