@@ -57,29 +57,32 @@ def _variants(lines: DataFrame) -> DataFrame:
     0: the line without word ``i``, to meet lines of the same length without theirs;
     1: the line without any one word, to meet a line that is just that (2).
     """
-    # A sequence is hashed by its pairs of neighbours, so leaving out a word changes three terms.
-    ends = F.array(F.lit(""))
-    linked = (
-        lines.withColumn("padded", F.concat(ends, "words", ends))
-        .withColumn("links", F.zip_with("padded", F.slice("padded", 2, F.size("words") + 1), lambda a, b: F.xxhash64(a, b)))
-        .withColumn("links", F.slice("links", 1, F.size("words") + 1))
-        .withColumn("whole", F.aggregate("links", F.lit(0).cast("long"), lambda total, link: total.bitwiseXOR(link)))
+    # A sequence is hashed by its words and their places.  In a variant, words after
+    # the missing one stand a place further left; ``moved`` is what that changes for
+    # all words up to each, summed in steps of doubling length.
+    def total(hashes: str) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+
+    def add_before(sums: Column, step: Column) -> Column:
+        return F.transform(sums, lambda x, i: x.bitwiseXOR(F.coalesce(F.get(sums, i - step), F.lit(0).cast("long"))))
+
+    steps = F.filter(F.array(*(F.lit(1 << k) for k in range(31))), lambda step: step < F.size("words"))
+    placed = (
+        lines.withColumn("here", F.transform("words", lambda word, i: F.xxhash64(word, i)))
+        .withColumn("left", F.transform("words", lambda word, i: F.xxhash64(word, i - 1)))
+        .withColumn("moved", F.aggregate(steps, F.zip_with("here", "left", lambda a, b: a.bitwiseXOR(b)), add_before))
+        .withColumn("whole", total("here"))
+        .withColumn("all_left", total("left"))
+        .withColumn("size", F.size("words"))
     )
-    without = F.transform(
-        "words",
-        lambda _, i: F.col("whole")
-        .bitwiseXOR(F.get("links", i))
-        .bitwiseXOR(F.get("links", i + 1))
-        .bitwiseXOR(F.xxhash64(F.get("padded", i), F.get("padded", i + 2))),
-    )
-    size = F.size("words")
-    left_out = linked.select(*ID, "whole", size.alias("size"), F.posexplode(without).alias("i", "hash"))
+    without = F.zip_with("moved", "here", lambda moved, here: F.col("all_left").bitwiseXOR(moved).bitwiseXOR(here))
+    left_out = placed.select(*ID, "size", F.posexplode(without).alias("i", "hash"))
     kinds = F.array(
         F.struct(F.lit(0).alias("kind"), F.xxhash64("hash", "size", "i").alias("variant")),
         F.struct(F.lit(1).alias("kind"), F.xxhash64("hash", F.col("size") - 1).alias("variant")),
     )
     return left_out.select(*ID, F.inline(kinds)).unionByName(
-        linked.select(*ID, F.lit(2).alias("kind"), F.xxhash64("whole", size).alias("variant"))
+        placed.select(*ID, F.lit(2).alias("kind"), F.xxhash64("whole", "size").alias("variant"))
     )
 
 

@@ -58,3 +58,10 @@ def test_odd_rows(make_documents):
 def test_short_lines_repeat_too(make_documents):
     documents = make_documents([(1, "Menu\n\nRead more\nMenu"), (2, "Read  more\n\nMenu\nnew")])
     assert {r.doc_id: r.text for r in remove_repeated_lines(documents).collect()} == {1: "Menu\n\nRead more", 2: "\nnew"}
+
+
+def test_rows_of_few_repeated_words(make_documents):
+    rng = random.Random(1)
+    table = [" ".join(rng.choices(["yes", "no"], k=rng.choice([12, 13]))) for _ in range(400)]
+    rows = [(i, "\n".join(table[i : i + 20])) for i in range(0, 400, 20)]
+    assert {r.doc_id: r.text for r in remove_repeated_lines(make_documents(rows)).collect()} == expected(rows)
