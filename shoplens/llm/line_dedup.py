@@ -100,8 +100,8 @@ def _one_edit(a: str, b: str) -> Column:
     )
 
 
-def _near_repeats(lines: DataFrame) -> DataFrame:
-    """Ids of those ``lines(doc_id, line, content)`` that are one edit away from an earlier one."""
+def _near_repeats(lines: DataFrame, min_words: int) -> DataFrame:
+    """Ids of those ``lines(doc_id, line, content)`` of ``min_words`` or more that are one edit away from an earlier one."""
     own = F.struct(*ID)
     words = F.split("content", " ")
     variants = _variants(lines.select(*ID, words.alias("words")))
@@ -117,7 +117,8 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
         .distinct()
     )
     others = lines.select(F.col("doc_id").alias("other_doc"), F.col("line").alias("other_line"), words.alias("other_words"))
-    own_words = lines.select(*ID, words.alias("words")).join(broadcast_if_small(stage(pairs, "near-line-pairs")), ID)
+    long_enough = lines.select(*ID, words.alias("words")).where(F.size("words") >= min_words)
+    own_words = long_enough.join(broadcast_if_small(stage(pairs, "near-line-pairs")), ID)
     return (
         others.join(own_words, ["other_doc", "other_line"]).where(_one_edit("words", "other_words"))
         .select(*ID).distinct()
@@ -130,7 +131,7 @@ def repeated_lines(documents: DataFrame, min_words: int, near_min_words: int) ->
         _lines(documents).withColumn("size", _n_words()).where(F.col("size") >= min_words).select(
             *ID,
             F.unhex(F.md5("content")).alias("content"),
-            F.when(F.col("size") >= near_min_words, _halves()).alias("halves"),
+            F.when(F.col("size") >= near_min_words - 1, _halves()).alias("halves"),
         ),
         "lines",
     )
@@ -143,7 +144,7 @@ def repeated_lines(documents: DataFrame, min_words: int, near_min_words: int) ->
     halves = distinct.select("first.*", F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
     candidates = stage(halves.join(shared, "half").select(*ID).distinct(), "near-line-ids")
-    near = _near_repeats(stage(_lines(documents).join(broadcast_if_small(candidates), ID), "near-lines"))
+    near = _near_repeats(stage(_lines(documents).join(broadcast_if_small(candidates), ID), "near-lines"), near_min_words)
 
     repeated = (
         distinct.select("content", "copies", "first.*")
@@ -159,14 +160,15 @@ def repeated_lines(documents: DataFrame, min_words: int, near_min_words: int) ->
     )
 
 
-def remove_repeated_lines(documents: DataFrame, min_words: int = 1, near_min_words: int = 10) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, min_words: int = 1, near_min_words: int = 7) -> DataFrame:
     """The documents without lines that occur earlier in the corpus.
 
     Earlier means in a document of smaller ``doc_id``, or further up in its own.
     Lines are compared by their words; those of ``near_min_words`` or more also
     count as repeated when one word changed, added or deleted makes them equal to
-    an earlier line.  Lines are judged on the texts as given.  Empty lines always
-    stay, as do lines of fewer than ``min_words`` words.
+    an earlier line, which may be a word shorter than that.  Lines are judged on
+    the texts as given.  Empty lines always stay, as do lines of fewer than
+    ``min_words`` words.
 
     Returns all columns, with ``text`` holding the kept lines, and ``n_lines`` and
     ``n_removed`` (in place of columns of these names).  A null text stays null with

@@ -12,14 +12,14 @@ def near(a, b):
     return any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
 
 
-def expected(rows, near_from=10):
+def expected(rows, near_from=7):
     seen, out = [], {}
     for doc_id, text in sorted(rows):
         kept = []
         for line in [] if text is None else text.split("\n"):
             words = line.encode().split()
             known = len(words) >= 1 and any(
-                words == w or len(words) >= near_from and len(w) >= near_from and near(words, w) for w in seen
+                words == w or len(words) >= near_from and near(words, w) for w in seen
             )
             kept += [] if known else [line]
             seen.append(words)
@@ -29,7 +29,7 @@ def expected(rows, near_from=10):
 
 def test_matches_brute_force(make_documents):
     rng = random.Random(4)
-    base = [[f"w{rng.randrange(50)}" for _ in range(rng.choice([1, 2, 3, 9, 10, 11, 12, 30]))] for _ in range(40)]
+    base = [[f"w{rng.randrange(50)}" for _ in range(rng.choice([1, 2, 3, 5, 6, 7, 8, 9, 10, 11, 12, 30]))] for _ in range(40)]
     base.append(["a", "b"] * 8)
     rows = [(900, None), (901, ""), (902, "\n\n"), (903, " a  b\tc\r\na b c"), (904, "\n".join("x y z " + str(i % 7) for i in range(999)))]
     for i in range(160):
@@ -65,3 +65,9 @@ def test_rows_of_few_repeated_words(make_documents):
     table = [" ".join(rng.choices(["yes", "no"], k=rng.choice([12, 13]))) for _ in range(400)]
     rows = [(i, "\n".join(table[i : i + 20])) for i in range(0, 400, 20)]
     assert {r.doc_id: r.text for r in remove_repeated_lines(make_documents(rows)).collect()} == expected(rows)
+
+
+def test_near_copy_of_a_line_one_word_below_the_bound(make_documents):
+    documents = make_documents([(1, "a b c d e f"), (2, "a b c d x e f"), (3, "a b c d e y"), (4, "a b c d x e")])
+    kept = remove_repeated_lines(documents, near_min_words=7).where("n_removed = 0")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
