@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.decontamination import benchmark_overlap
 from shoplens.llm.exact_dedup import exact_duplicates
+from shoplens.llm.example_packing import pack_examples
+from shoplens.llm.hard_negatives import mine_hard_negatives
 from shoplens.llm.language import identify_languages, train_language_model
+from shoplens.llm.lexical_search import rank_documents
 from shoplens.llm.line_dedup import remove_repeated_lines
 from shoplens.llm.ngram_join import near_duplicates
 from shoplens.llm.packing import pack_documents
@@ -107,3 +112,25 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics = stage(document_statistics(documents), "document-statistics")
     model = train_quality_model(statistics, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
     return _predictions(score_quality(statistics, model), held_out)
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return rank_documents(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def example_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's tokens in sequences of 2048 for instruction training."""
+    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack_examples(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector.
+
+    Every seventh vector moves to the next of the ten labels first: vectors and
+    stored labels are unrelated noise otherwise, and copies would share their label.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    embeddings = read_corpus_table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)

@@ -22,7 +22,7 @@ PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'"
 # Up to here letters are never composed, and each is written in one way.
 LAST_LATIN = "\u024f"
 # Byte-level vocabularies write bytes without a printable Latin-1 character as those from 256 on.
-_UNPRINTABLE = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+UNPRINTABLE = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 _FOLDED, _AS_IS = word_table(WHITESPACE, lower=True), word_table(WHITESPACE, lower=False)
 _IS_MARK = np.isin(np.arange(256), np.frombuffer(PUNCTUATION, np.uint8))
@@ -40,7 +40,7 @@ def _as_bytes(word: str) -> str | None:
     lower = word.lower()
     if not lower.isalpha() or max(word) > LAST_LATIN or max(lower) > LAST_LATIN:
         return None
-    return lower if lower.isascii() else lower.encode().decode("latin-1").translate(_UNPRINTABLE)
+    return lower if lower.isascii() else lower.encode().decode("latin-1").translate(UNPRINTABLE)
 
 
 class WordTokenizer:
