@@ -128,8 +128,8 @@ def example_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hard negatives for every hundredth vector.
 
-    Every seventh vector moves to the next of the ten labels first: vectors and
-    stored labels are unrelated noise otherwise, and copies would share their label.
+    Every seventh vector takes the next of the ten labels first, so that near
+    copies of one vector also occur under different labels.
     """
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     embeddings = read_corpus_table(spark, data_dir, "embeddings").withColumn("label", moved)
