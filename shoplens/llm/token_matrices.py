@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.tokens import worker_tokenizer
+from shoplens.llm.tokens import vocabulary_size, worker_tokenizer
 from shoplens.llm.wordhash import text_blocks
 
 # Tokens gathered before they are packed, and rows of one matrix.
@@ -117,8 +117,11 @@ def token_matrices(documents: DataFrame, vocabulary: str, capacity: int = 4096)
     Documents end with an end-of-text id; those longer than a row are cut into
     full rows and a rest.  A null or empty text is one token.  Rows with a null
     or repeated ``doc_id`` are written like any other.  Writing the result as
-    Parquet stores the matrices.  Ids must be under 65,536.
+    Parquet stores the matrices.  A vocabulary or width of more than 65,536 is
+    refused, since its numbers would not fit.
     """
+    if max(vocabulary_size(vocabulary), capacity) > 1 << 16:
+        raise ValueError("token ids and positions must fit 16 bits")
     size = 4 * capacity
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ a block of texts, and each worker keeps the ids of words it has met.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 
@@ -35,6 +36,12 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
+def vocabulary_size(vocabulary: str) -> int:
+    """One more than the highest token id."""
+    content = json.loads(vocabulary)
+    return 1 + max([*content["model"]["vocab"].values(), *(token["id"] for token in content["added_tokens"])])
+
+
 def _as_bytes(word: str) -> str | None:
     """A word of Latin letters as the vocabulary spells it, one character per byte; None for all other words."""
     lower = word.lower()
@@ -56,7 +63,7 @@ class WordTokenizer:
         # Tasks already run in parallel.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token["content"].encode() for token in json.loads(vocabulary)["added_tokens"]]
         self.model = self.tokenizer.model
         self.marks = np.zeros(128, np.uint32)
         for mark in PUNCTUATION:
@@ -88,7 +95,7 @@ class WordTokenizer:
         self.hashes, self.ids = hashes[order], np.concatenate([self.ids, np.array(ids, np.uint32)])
 
     def encode(self, texts: Texts) -> list[bytes]:
-        """Ids of every text, then ``END_OF_TEXT``."""
+        """Ids of every text, as one call of ``tokenizers`` on it gives them, then ``END_OF_TEXT``."""
         # Capitals may compose with a combining mark (bytes 0xCC and 0xCD) where small letters don't.
         combining = (texts.data == 0xCC) | (texts.data == 0xCD)
         whole, starts, ends, bounds, shorter = hash_words(texts, _AS_IS if combining.any() else _FOLDED, (-1,))
@@ -109,7 +116,15 @@ class WordTokenizer:
         upto = np.concatenate([[0], np.cumsum(count)])
         ids = self.ids[np.repeat(begin - upto[:-1], count) + np.arange(upto[-1])].astype("<u4")
         cuts, end = upto[2 * bounds].tolist(), END_OF_TEXT.to_bytes(4, "little")
-        return [ids[a:b].tobytes() + end for a, b in zip(cuts[:-1], cuts[1:])]
+        found = [ids[a:b].tobytes() + end for a, b in zip(cuts[:-1], cuts[1:])]
+        data = texts.data.tobytes()
+        if any(token in data for token in self.added):
+            # Added tokens are found before a text is split into words.
+            for i, (a, b) in enumerate(zip(texts.cuts[:-1].tolist(), texts.cuts[1:].tolist())):
+                if any(token in data[a:b] for token in self.added):
+                    whole = self.tokenizer.encode(data[a:b].decode(), add_special_tokens=False)
+                    found[i] = np.array(whole.ids, "<u4").tobytes() + end
+        return found
 
 
 def worker_tokenizer(vocabulary: str) -> WordTokenizer:

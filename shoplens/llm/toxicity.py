@@ -25,6 +25,10 @@ FACTORS = 4
 BATCH = 256
 # Standard deviations by which a term's share of toxic texts must differ from the rest.
 LEAST_SURPRISE = 4
+# The most frequent terms, whose pairs are looked at too, and what a pair must show beyond its better term.
+PAIRED_TERMS = 1024
+LEAST_PAIR_SURPRISE = 6
+LEAST_PAIR_TEXTS = 16
 # Few labels are gone through more often, to take as many steps.
 LEAST_STEPS = 300
 
@@ -81,14 +85,33 @@ def _fit(x: np.ndarray, y: np.ndarray, epochs: int) -> tuple[float, np.ndarray,
     return float(bias[0]), weights, vectors
 
 
+def _telling_pairs(found: list[np.ndarray], y: np.ndarray, everywhere: np.ndarray) -> np.ndarray:
+    """Terms of pairs that are toxic more often, or more seldom, than either term leads to expect."""
+    terms = np.argsort(-everywhere, kind="stable")[:PAIRED_TERMS]
+    place = np.full(len(everywhere), len(terms))
+    place[terms] = np.arange(len(terms))
+    x = np.zeros((len(found), len(terms) + 1), np.float32)
+    for i, f in enumerate(found):
+        x[i, place[f]] = 1
+    x = x[:, :-1]
+    together, toxic = x.T @ x, (x * y[:, None].astype(np.float32)).T @ x
+    share = np.diag(toxic) / np.maximum(np.diag(together), 1)
+    high, low = np.maximum.outer(share, share), np.minimum.outer(share, share)
+    beyond = np.maximum(toxic - together * high, together * low - toxic)
+    expected = np.where(toxic > together * high, high, low)
+    surprise = beyond / np.sqrt(together * expected * (1 - expected) + 0.25)
+    pairs = (surprise >= LEAST_PAIR_SURPRISE) & (together >= LEAST_PAIR_TEXTS)
+    return terms[pairs.any(axis=1)]
+
+
 def train_toxicity_model(
     documents: DataFrame, labels: DataFrame, sample_rows: int = 16_000, most_terms: int = 4096, epochs: int = 12
 ) -> ToxicityModel | None:
     """Fit on up to ``sample_rows`` rows of ``labels(doc_id, label)``, the first by a hash of the id.
 
     Of the terms found in at least four of these texts, the ``most_terms`` whose
-    share of toxic texts differs most, and beyond chance, are used.  None without
-    labels.
+    share of toxic texts differs most, and beyond chance, are used.  So are frequent
+    terms that tell nothing alone but do so in pairs.  None without labels.
     """
     chosen = labels.where("label is not null and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = stage(chosen.limit(sample_rows).select("doc_id", F.col("label").cast("string").alias("label")), "toxicity-sample")
@@ -118,7 +141,7 @@ def train_toxicity_model(
     surprise = np.abs(toxic - everywhere * share) / np.sqrt(everywhere * share * (1 - share) + 0.25)
     surprise[(everywhere < 4) | (surprise < LEAST_SURPRISE)] = 0
     best = np.argsort(-surprise, kind="stable")[:most_terms]
-    best = best[surprise[best] > 0]
+    best = np.union1d(best[surprise[best] > 0], _telling_pairs(found, y, everywhere))
     column = np.zeros(size, np.int32)
     column[best] = np.arange(1, len(best) + 1)
     x = np.zeros((len(rows), len(best) + 1), np.uint8)

@@ -67,6 +67,22 @@ def test_factors_learn_what_single_terms_cannot():
     assert ((score > 0) == y).mean() > 0.95
 
 
+def test_toxicity_of_pairs(spark):
+    """Two words are harmless alone and as common in clean texts; only both together, or neither, mark a text."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(3000):
+        words = ["".join(rng.choices(["ka", "lo", "mi", "tu", "re"], k=4)) for _ in range(rng.randrange(5, 30))]
+        one, other = rng.random() < 0.5, rng.random() < 0.5
+        words += ["grumpf"] * one + ["zwiebel"] * other
+        rng.shuffle(words)
+        rows.append((i, int(one == other), " ".join(words)))
+    table = spark.createDataFrame(rows, "doc_id long, marked int, text string")
+    learned, held_out = table.where("doc_id % 5 > 0"), table.where("doc_id % 5 = 0")
+    model = toxicity.train_toxicity_model(learned, learned.withColumnRenamed("marked", "label"))
+    assert accuracy(toxicity.score_toxicity(held_out, model), held_out) >= 0.95
+
+
 def test_quality(spark, prose):
     learned, held_out, odd = halves(spark, prose, 4)
     labels = learned.withColumn("label", F.col("marked")).select("doc_id", "label")

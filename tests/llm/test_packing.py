@@ -10,7 +10,7 @@ from shoplens.llm.token_matrices import fit_rows, token_matrices
 from shoplens.llm.tokens import read_vocabulary
 
 # Made up to meet odd corners of the vocabulary's word pattern.
-ODD = ["don't we'll I'M", "x²y 3½ café café", "ΣΑΣ İstanbul", "a b c", "<|endoftext|> end", "日本語、 テスト。", "..!? --", "ﬁne Å K"]
+ODD = ["don't we'll I'M", "x²y 3½ café café", "ΣΑΣ İstanbul", "a b c", "<|endoftext|> end", "a <|endoftext|>b  <|startoftext|>", "日本語、 テスト。", "..!? --", "ﬁne Å K"]
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +21,6 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def token_ids(odd_texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     rows = odd_texts + [(1000 + i, t) for i, t in enumerate(ODD)]
     return rows, {d: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for d, t in rows}
 
@@ -69,6 +68,13 @@ def test_matrices_hold_all_tokens(make_documents, vocabulary, token_ids):
     assert found == want
 
 
+def test_wide_ids_are_refused(make_documents, vocabulary):
+    wide = vocabulary.replace('"id": 49407' if '"id": 49407' in vocabulary else '"id":49407', '"id": 65536', 1)
+    assert wide != vocabulary
+    with pytest.raises(ValueError):
+        token_matrices(make_documents([(1, "a")]), wide)
+
+
 def test_best_fit_decreasing():
     assert fit_rows([3, 7, 4, 6], 10) == ([(0, 7), (0, 0), (1, 6), (1, 0)], 2)
     places, rows = fit_rows([10, 1, 5, 5, 9], 10)
