@@ -8,9 +8,13 @@ only the blocks of that product that can matter:
    in at most ``d`` n-grams.  The columns are cut into more than ``d`` blocks, so
    at least one column block is the same in both rows.  Every row emits a hash
    per column block; rows that share none are never compared.
-2. *Row blocks.*  Rows connected by equal column blocks form a group.  A task
-   takes a group, or two blocks of a large one, accumulates the overlap counts
-   and keeps pairs that reach the threshold.
+2. *Parities.*  Rows that meet in a column block mostly share a passage and little
+   else.  A short bit string per row, with the parity of the n-grams that fall on
+   each bit, bounds from below in how many n-grams two rows differ.  Only pairs
+   that may still reach the threshold go on.
+3. *Row blocks.*  Rows connected by such pairs form a group.  A task takes a group,
+   or two blocks of a large one, accumulates the overlap counts and keeps pairs
+   that reach the threshold.
 
 Rows with the same n-grams are merged beforehand, and tasks return a spanning
 star per cluster rather than its pairs.
@@ -33,6 +37,8 @@ from shoplens.llm.wordhash import WHITESPACE, Texts, hash_words, mix, text_block
 # Documents and n-grams in one row block; a task holds two.
 BLOCK_DOCUMENTS = 2048
 BLOCK_NGRAMS = 1_000_000
+# Rows that meet in one column block up to which they are paired; beyond it all of them form a group.
+PAIRED_ROWS = 64
 # Columns multiplied at once, and the column count up to which pairs are added one by one.
 COLUMNS = 2048
 SPARSE_COLUMN = 16
@@ -42,6 +48,7 @@ CUTS = 8
 _TABLE = word_table(WHITESPACE, lower=True)
 _ROW_SCHEMA = pa.schema(
     [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("ngrams_hash", pa.int64()), ("blocks", pa.list_(pa.int64()))]
+    + [("parity", pa.binary())]
 )
 
 
@@ -109,8 +116,22 @@ def _block_hashes(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     return [np.concatenate(f) if f else np.zeros(0, np.int64) for f in found]
 
 
+def _parity(grams: np.ndarray) -> bytes:
+    """Per bit, whether an odd number of n-grams falls on it; at least two bits for every n-gram."""
+    bits = max(64, 1 << (2 * len(grams)).bit_length())
+    return np.packbits(np.bincount((grams & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1).tobytes()
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound of the number of n-grams that only one of two rows has."""
+    if len(a) > len(b):
+        a, b = b, a
+    short, long = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    return int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)))).sum())
+
+
 def _matrix_rows(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: number of n-grams, a hash of them all, and hashes of its column blocks."""
+    """Per document: number of n-grams, a hash of them all, hashes of its column blocks, and parities."""
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_blocks(batches):
@@ -120,10 +141,42 @@ def _matrix_rows(documents: DataFrame, n: int, percent: int) -> DataFrame:
             offsets = np.concatenate(([0], np.cumsum([len(b) for b in blocks]))).astype(np.int32)
             values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(blocks)))
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.record_batch([texts.ids, sizes, pa.array(whole), values], schema=_ROW_SCHEMA)
+            parity = pa.array([_parity(s) for s in sets], pa.binary())
+            yield pa.record_batch([texts.ids, sizes, pa.array(whole), values, parity], schema=_ROW_SCHEMA)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, "doc_id long, n_shingles long, ngrams_hash long, blocks array<long>"
+        rows, "doc_id long, n_shingles long, ngrams_hash long, blocks array<long>, parity binary"
+    )
+
+
+def _likely_links(rows: DataFrame, percent: int) -> DataFrame:
+    """Edges ``a, b`` that connect any two rows that may reach the threshold."""
+    blocks = rows.select("doc_id", "n_shingles", F.explode("blocks").alias("block"))
+    block = Window.partitionBy("block")
+    meetings = blocks.select(
+        "*", F.count(F.lit(1)).over(block).alias("rows"), F.min("doc_id").over(block).alias("first")
+    ).where("rows > 1")
+    meetings = stage(meetings, "ngram-meetings")
+
+    few = meetings.where(F.col("rows") <= PAIRED_ROWS)
+    a, b = (few.select("block", F.col("doc_id").alias(x), F.col("n_shingles").alias(f"{x}_size")) for x in "ab")
+    in_size = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
+    pairs = a.join(b, "block").where((F.col("a") < F.col("b")) & in_size).drop("block").distinct()
+    for x in "ab":
+        pairs = pairs.join(rows.select(F.col("doc_id").alias(x), F.col("parity").alias(f"{x}_parity")), x)
+
+    def may_link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch["a_size"].to_numpy() + batch["b_size"].to_numpy()
+            parities = zip(batch["a_parity"].to_pylist(), batch["b_parity"].to_pylist())
+            differ = np.array([_least_difference(x, y) for x, y in parities], np.int64)
+            kept = pa.array(100 * (total - differ) >= percent * (total + differ))
+            yield batch.select(["a", "b"]).filter(kept)
+
+    order = "a", "b", "a_size", "b_size", "a_parity", "b_parity"
+    many = meetings.where((F.col("rows") > PAIRED_ROWS) & (F.col("doc_id") != F.col("first")))
+    return pairs.select(*order).mapInArrow(may_link, "a long, b long").unionByName(
+        many.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     )
 
 
@@ -184,22 +237,20 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     ``doc_id`` link to what any of them links to.
     """
     rows = stage(_matrix_rows(documents, n, percent), "ngram-rows")
-    blocks = rows.where("doc_id is not null").select("doc_id", F.explode("blocks").alias("block"))
-    first = F.min("doc_id").over(Window.partitionBy("block"))
-    meetings = blocks.select(F.col("doc_id").alias("a"), first.alias("b")).where("a != b")
-    groups = connected_components(meetings).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-
-    members = rows.select("doc_id", "n_shingles", "ngrams_hash").join(groups, "doc_id")
-    equal = ["group", "n_shingles", "ngrams_hash"]
-    members = stage(members, "ngram-members")
-    distinct = members.groupBy(*equal).agg(F.min("doc_id").alias("doc_id"))
-    size = distinct.groupBy("group").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_NGRAMS)).alias("parts"),
-        F.count(F.lit(1)).alias("documents"),
-    )
-    compared = stage(
-        distinct.join(size.where("documents > 1"), "group").select("doc_id", "group", "parts"), "ngram-groups"
+    equal = ["n_shingles", "ngrams_hash"]
+    filled = rows.where("doc_id is not null and n_shingles > 0")
+    first = filled.groupBy(*equal).agg(F.min("doc_id").alias("first"))
+    members = stage(filled.select("doc_id", *equal).join(first, equal).select("doc_id", "first", *equal), "ngram-members")
+    copies = members.where("doc_id != first").select("doc_id", *equal)
+    distinct = filled.join(broadcast_if_small(copies), ["doc_id", *equal], "left_anti")
+
+    groups = connected_components(_likely_links(distinct, percent))
+    grouped = members.where("doc_id = first").select("doc_id", "n_shingles").distinct()
+    grouped = grouped.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "doc_id")
+    size = grouped.groupBy("group").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_NGRAMS)).alias("parts")
     )
+    compared = stage(grouped.select("doc_id", "group").distinct().join(size, "group"), "ngram-groups")
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,8 +280,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     )
     clusters = connected_components(links).select(F.col("node").alias("first"), "component")
     found = (
-        members.join(distinct.withColumnRenamed("doc_id", "first"), equal)
-        .join(clusters, "first", "left")
+        members.join(clusters, "first", "left")
         .groupBy("doc_id")
         .agg(F.min(F.coalesce("component", "first")).alias("component_id"))
     )

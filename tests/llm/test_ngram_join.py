@@ -55,9 +55,10 @@ def result(documents, n, percent):
     return {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents, n, percent).collect()}
 
 
-@pytest.mark.parametrize(("n", "percent", "block"), [(3, 90, 2048), (5, 80, 2048), (3, 90, 7)])
-def test_matches_brute_force(make_documents, near_copies, monkeypatch, n, percent, block):
+@pytest.mark.parametrize(("n", "percent", "block", "paired"), [(3, 90, 2048, 64), (5, 80, 2048, 64), (3, 90, 7, 2)])
+def test_matches_brute_force(make_documents, near_copies, monkeypatch, n, percent, block, paired):
     monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", block)
+    monkeypatch.setattr(ngram_join, "PAIRED_ROWS", paired)
     want = expected(near_copies, n, percent)
     assert result(make_documents(near_copies), n, percent) == want
     assert len({c for _, c in want.values()}) < len(want) - 50
@@ -74,6 +75,15 @@ def test_overlap_counts():
     assert (got == want).all()
 
 
+def test_parities_bound_the_difference():
+    rng = np.random.default_rng(3)
+    grams = ngram_join.mix(np.arange(3000, dtype=np.uint64))
+    for own, size in ((5, 100), (60, 300), (400, 900), (0, 40)):
+        a, b = grams[:size], np.concatenate([grams[own:size], grams[size : size + rng.integers(0, own + 1)]])
+        bound = ngram_join._least_difference(ngram_join._parity(a), ngram_join._parity(b))
+        assert 0.5 * len(np.setxor1d(a, b)) <= bound <= len(np.setxor1d(a, b))
+
+
 def test_odd_rows(make_documents):
     rows = [(5, "a b c d"), (5, "a b c d"), (2, "A b C d"), (None, "a b c d"), (8, None), (9, "")]
     got = near_duplicates(make_documents(rows), 3, 90).collect()
