@@ -90,11 +90,15 @@ def _telling_pairs(found: list[np.ndarray], y: np.ndarray, everywhere: np.ndarra
     terms = np.argsort(-everywhere, kind="stable")[:PAIRED_TERMS]
     place = np.full(len(everywhere), len(terms))
     place[terms] = np.arange(len(terms))
-    x = np.zeros((len(found), len(terms) + 1), np.float32)
-    for i, f in enumerate(found):
-        x[i, place[f]] = 1
-    x = x[:, :-1]
-    together, toxic = x.T @ x, (x * y[:, None].astype(np.float32)).T @ x
+    together, toxic = (np.zeros((len(terms), len(terms)), np.float32) for _ in range(2))
+    for first in range(0, len(found), BATCH):
+        x = np.zeros((min(BATCH, len(found) - first), len(terms) + 1), np.float32)
+        for i in range(len(x)):
+            x[i, place[found[first + i]]] = 1
+        x = x[:, :-1]
+        together += x.T @ x
+        marked = x[y[first : first + BATCH] > 0]
+        toxic += marked.T @ marked
     share = np.diag(toxic) / np.maximum(np.diag(together), 1)
     high, low = np.maximum.outer(share, share), np.minimum.outer(share, share)
     beyond = np.maximum(toxic - together * high, together * low - toxic)
@@ -134,6 +138,7 @@ def train_toxicity_model(
         return None
     y = np.array([int(r.label) for r in rows], np.float64)
     found = [np.frombuffer(r.terms, np.int32) for r in rows]
+    del rows
     size = 1 << HASH_BITS
     everywhere = np.bincount(np.concatenate(found), minlength=size)
     toxic = np.bincount(np.concatenate([f for f, label in zip(found, y) if label] or [found[0][:0]]), minlength=size)
@@ -144,7 +149,7 @@ def train_toxicity_model(
     best = np.union1d(best[surprise[best] > 0], _telling_pairs(found, y, everywhere))
     column = np.zeros(size, np.int32)
     column[best] = np.arange(1, len(best) + 1)
-    x = np.zeros((len(rows), len(best) + 1), np.uint8)
+    x = np.zeros((len(found), len(best) + 1), np.uint8)
     for i, f in enumerate(found):
         x[i, column[f]] = 1
     x[:, 0] = 0
