@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 from shoplens.operators import products as product_ops
 from shoplens.operators import revenue as revenue_ops
 from shoplens.plans.context import JobContext, job_context
+from shoplens.schemas import EVENT_COLUMNS
+from shoplens.sources.tables import EVENT_DATE
+from shoplens.streaming.ingest import IngestTables
 
 DAILY_TABLE_SCHEMA = T.StructType(
     [
@@ -143,14 +146,31 @@ def full_refresh_models(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def write_all_models(ctx: JobContext) -> DataFrame:
-    """Rebuild all five derived tables; one row per table with its row count."""
-    counts = {}
-    counts["daily_revenue"] = build_daily_revenue(ctx).count()
-    counts["hourly_revenue"] = build_hourly_revenue(ctx).count()
-    counts.update(rebuild_product_tables(ctx, ctx.events))
+    """Rebuild all five derived tables; one row per table with its row count.
+
+    Events that streams have brought into the warehouse count along with the stored log.
+    """
+    events = all_events(ctx)
+    counts = {
+        "daily_revenue": build_daily_revenue(ctx, events).count(),
+        "hourly_revenue": build_hourly_revenue(ctx, events).count(),
+    }
+    counts.update(rebuild_product_tables(ctx, events))
     return table_counts(ctx.spark, counts)
 
 
+def all_events(ctx: JobContext) -> DataFrame:
+    """The stored log and the streamed events of the warehouse as one log with the UTC day of each event.
+
+    Filters on the day prune the streamed events, and a stored log that is partitioned by it.
+    """
+    history = ctx.events
+    if EVENT_DATE not in history.columns:
+        history = history.withColumn(EVENT_DATE, F.to_date("event_timestamp"))
+    columns = [*EVENT_COLUMNS, EVENT_DATE]
+    return history.select(*columns).unionByName(IngestTables(ctx.warehouse).batches().select(*columns))
+
+
 def table_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """A ``(table_name, row_count)`` frame from a dict of counts."""
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")

@@ -5,15 +5,18 @@ Inputs are Parquet files named after their table (``products.parquet``,
 against the fixed schemas and selected into canonical column order, so a
 projection downstream prunes the scan to the columns a job needs.
 
-Derived tables are Parquet folders under a warehouse root.  Full rebuilds
-overwrite the folder; upserts stage the merged rows of the touched buckets
-and then overwrite only those partitions (dynamic partition overwrite), so
-untouched days are never rewritten and a rerun is idempotent.
+Derived tables live under a warehouse root.  A table that is replaced gets a new
+version folder each time, and counts as replaced once an empty marker file names
+that folder.  Until then, and if the write fails, readers see the version before.
+Earlier versions stay for whoever still reads them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +78,8 @@ def _located(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at a path."""
     fs, hadoop_path = _located(spark, path)
     return fs.exists(hadoop_path)
 
@@ -86,44 +90,98 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hadoop_path).isDirectory()
 
 
+def _names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, none if it is missing."""
+    fs, hadoop_path = _located(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
+def _create(spark: SparkSession, path: str, text: str = "") -> None:
+    fs, hadoop_path = _located(spark, path)
+    out = fs.create(hadoop_path, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
 class Warehouse:
     """Derived tables stored as Parquet folders under one root path."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._run = uuid.uuid4().hex[:8]
         self._staged = 0
 
     def path(self, name: str) -> str:
+        """Folder of a table that only ever grows."""
         return f"{self.root}/{name}"
 
+    def _version(self, name: str) -> str | None:
+        """Folder of the newest complete version of a replaced table."""
+        versions = _names_in(self.spark, f"{self.root}/_versions/{name}/_complete")
+        return f"{self.root}/_versions/{name}/{max(versions)}" if versions else None
+
     def exists(self, name: str) -> bool:
-        return _exists(self.spark, self.path(name))
+        return self._version(name) is not None or is_stored(self.spark, self.path(name))
 
     def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(self._version(name) or self.path(name))
+
+    def note(self, name: str) -> str:
+        """What the newest version's writer noted beside it."""
+        version = self._version(name)
+        if version is None or not is_stored(self.spark, f"{version}/_note"):
+            return ""
+        fs, hadoop_path = _located(self.spark, f"{version}/_note")
+        file = fs.open(hadoop_path)
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+        finally:
+            file.close()
 
     def write_full(
-        self, df: DataFrame, name: str, partition_by: Sequence[str] = (), one_file_per_partition: bool = False
+        self,
+        df: DataFrame,
+        name: str,
+        partition_by: Sequence[str] = (),
+        one_file_per_partition: bool = False,
+        note: str = "",
     ) -> DataFrame:
         """Replace a table entirely and return the stored rows.
 
-        ``one_file_per_partition`` suits small tables partitioned by a coarse
-        bucket (revenue per day or hour): rows are first shuffled by the
-        partition columns so each storage partition gets one file instead of
-        one per task.  Large tables keep the tasks' own files.
+        ``df`` may read the table itself.  ``note`` is stored with the new version
+        and becomes current together with it.  ``one_file_per_partition`` suits
+        small tables partitioned by a coarse bucket (revenue per day or hour):
+        rows are first shuffled by the partition columns so each storage partition
+        gets one file instead of one per task.  Large tables keep the tasks' own
+        files.
         """
         if partition_by and one_file_per_partition:
             df = df.repartition(*partition_by)
-        writer = df.write.mode("overwrite")
+        folder = f"{self.root}/_versions/{name}"
+        number = 1 + max((int(v.split("-")[0]) for v in _names_in(self.spark, f"{folder}/_complete")), default=0)
+        version = f"{number:012d}-{uuid.uuid4().hex}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(f"{folder}/{version}")
+        if note:
+            _create(self.spark, f"{folder}/{version}/_note", note)
+        _create(self.spark, f"{folder}/_complete/{version}")
         return self.read(name, df.schema if not partition_by else None)
 
+    def mark(self, kind: str, name: str) -> None:
+        """Record that a step is done, once and for all."""
+        if name not in self.marks(kind):
+            _create(self.spark, f"{self.root}/_marks/{kind}/{name}")
+
+    def marks(self, kind: str) -> list[str]:
+        """Steps of a kind that are done."""
+        return _names_in(self.spark, f"{self.root}/_marks/{kind}")
+
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         writer = df.write.mode("append")
         if partition_by:
@@ -137,9 +195,9 @@ class Warehouse:
         recomputing the plan, and a lost executor costs no recomputation.
         """
         self._staged += 1
-        path = f"{self.root}/_staging/{name}-{self._staged}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        path = f"{self.root}/_staging/{name}-{self._run}-{self._staged}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def upsert(
         self,
@@ -148,43 +206,22 @@ class Warehouse:
         key: Sequence[str],
         partition_col: str,
         schema: T.StructType,
+        note: str = "",
     ) -> DataFrame:
         """Replace rows whose ``key`` appears in ``updates`` and insert the rest.
 
-        The table is partitioned by ``partition_col`` (a coarse bucket of the
-        key, e.g. the day of an hour).  Old rows of the touched partitions
-        that ``updates`` does not replace are carried over, the merged
-        partitions are staged, then only those partitions are overwritten.
-        Keys compare null-safely, so a null bucket is a key like any other.
+        Writes a new version of the table, so it suits tables of moderate size, such
+        as one row per day or hour.  Keys compare null-safely, so a null bucket is
+        a key like any other.  ``updates`` is used more than once: stage it first
+        if it is costly.
         """
-        columns = [f.name for f in schema.fields]
-        if not self.exists(name):
-            self.write_full(updates.select(*columns), name, partition_by=[partition_col], one_file_per_partition=True)
-            return self.read(name, schema)
-        target = self.read(name, schema)
-        # Touched storage partitions are few (days, months or years), so they
-        # are read on the driver and used as a partition filter: only those
-        # partitions of the target are read and rewritten.
-        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-        known = [t for t in touched if t is not None]
-        keep = F.col(partition_col).isin(known) if known else F.lit(False)
-        if any(t is None for t in touched):
-            keep = keep | F.col(partition_col).isNull()
-        kept = target.where(keep)
-        cond = None
-        keys = updates.select(*key).distinct()
-        for k in key:
-            c = kept[k].eqNullSafe(keys[k])
-            cond = c if cond is None else cond & c
-        merged = kept.join(keys, cond, "left_anti").select(*columns).unionByName(updates.select(*columns))
-        staged = self.stage(merged, name)
-        (
-            staged.repartition(partition_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(self.path(name))
-        )
+        merged = updates.select(*schema.names)
+        if self.exists(name):
+            kept = self.read(name, schema)
+            keys = updates.select(*key).distinct()
+            same = reduce(and_, (kept[k].eqNullSafe(keys[k]) for k in key))
+            merged = kept.join(keys, same, "left_anti").select(*schema.names).unionByName(merged)
+        self.write_full(merged, name, [partition_col], one_file_per_partition=True, note=note)
         return self.read(name, schema)
 
 

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions import cents_to_amount, is_type, line_revenue_cents
-from shoplens.schemas import EVENT_COLUMNS, PURCHASE
+from shoplens.schemas import EVENT_COLUMNS, EVENT_SCHEMA, PURCHASE
 from shoplens.sources.messages import good_messages
-from shoplens.sources.tables import Warehouse
+from shoplens.sources.tables import Warehouse, is_stored
+from shoplens.streaming.ingest import batch_name, overwrite_batch
 
 WATERMARK = "10 minutes"
+EMITTED_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA) + ", untimed boolean, batch_id string"
 
 _GRAINS = {
     "hour": ("1 hour", "sale_hour"),
@@ -91,7 +93,8 @@ def start_stream_revenue(
         key, part, schema, bucketed = "sale_date", "sale_year", DAILY_TABLE_SCHEMA, with_daily_bucket
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        warehouse.upsert(bucketed(batch), table, [key], part, schema)
+        # The upsert uses the totals several times; each time would run the stateful steps again.
+        warehouse.upsert(warehouse.stage(bucketed(batch), table), table, [key], part, schema)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if available_now:
@@ -99,6 +102,27 @@ def start_stream_revenue(
     return writer.start()
 
 
+def _append_once(batch: DataFrame, number: int, sink_path: str) -> None:
+    """Store a micro-batch without events that earlier batches stored although the watermark could not tell.
+
+    That concerns ids with a copy that has no time of its own.
+    """
+    spark, batch_id = batch.sparkSession, batch_name(batch, number)
+    rows = batch.withColumn("untimed", F.col("event_timestamp").isNull()).withColumn("batch_id", F.lit(batch_id)).persist()
+    try:
+        untimed = rows.where("untimed")
+        if is_stored(spark, sink_path):
+            stored = spark.read.schema(EMITTED_SCHEMA).parquet(sink_path).where(F.col("batch_id") != batch_id)
+            if not untimed.isEmpty():
+                untimed = untimed.join(stored.select("event_id"), "event_id", "left_anti")
+            timed = rows.where("not untimed").join(stored.where("untimed").select("event_id"), "event_id", "left_anti")
+        else:
+            timed = rows.where("not untimed")
+        overwrite_batch(timed.unionByName(untimed), sink_path, ["untimed", "batch_id"])
+    finally:
+        rows.unpersist()
+
+
 def start_event_dedup(
     messages: DataFrame,
     sink_path: str,
@@ -108,8 +132,7 @@ def start_event_dedup(
     """Start appending each streamed event once (by event id, within the watermark) to ``sink_path``."""
     events = deduplicated_messages(decoded_events(messages)).select(*EVENT_COLUMNS)
     writer = (
-        events.writeStream.format("parquet")
-        .option("path", sink_path)
+        events.writeStream.foreachBatch(lambda batch, number: _append_once(batch, number, sink_path))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
