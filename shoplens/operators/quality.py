@@ -37,8 +37,8 @@ def _rules_to_rows(one_row: DataFrame, names: list[str]) -> DataFrame:
     return one_row.select(F.inline(pairs))
 
 
-def validate_events(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Counts of event rows breaking each data rule (eight rules, always all present)."""
+def _row_rules() -> dict[str, Column]:
+    """Whether an event row breaks each rule that it can break by itself."""
     t = F.col("event_type")
     known = _flag(t.isin(list(EVENT_TYPES)))
     priced = t.isin(ADD_TO_CART, PURCHASE, RETURN_ITEM)
@@ -58,7 +58,17 @@ def validate_events(events: DataFrame, products: DataFrame) -> DataFrame:
     missing_key = F.lit(False)
     for c in ("event_id", "event_timestamp", "user_id", "session_id", "product_id"):
         missing_key = missing_key | F.col(c).isNull()
+    return {
+        "unknown_event_type": ~known,
+        "missing_key": missing_key,
+        "price_rule": known & _flag(price_bad),
+        "quantity_rule": known & _flag(qty_bad),
+        "rating_rule": known & _flag(rating_bad),
+    }
+
 
+def validate_events(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Counts of event rows breaking each data rule (eight rules, always all present)."""
     per_product = events.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("_rows")
     )
@@ -71,11 +81,7 @@ def validate_events(events: DataFrame, products: DataFrame) -> DataFrame:
     ).scalar()
 
     counts = events.agg(
-        F.count_if(~known).alias("unknown_event_type"),
-        F.count_if(missing_key).alias("missing_key"),
-        F.count_if(known & _flag(price_bad)).alias("price_rule"),
-        F.count_if(known & _flag(qty_bad)).alias("quantity_rule"),
-        F.count_if(known & _flag(rating_bad)).alias("rating_rule"),
+        *(F.count_if(broken).alias(rule) for rule, broken in _row_rules().items()),
         F.count("event_id").alias("_ids"),
     ).select(
         "*",
@@ -145,6 +151,14 @@ def catalog_id_conflicts(products: DataFrame) -> DataFrame:
     )
 
 
+def _with_near_match(unknown: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows with a ``product_id`` and the smallest catalog id that equals it but for case and outer spaces."""
+    normalized = catalog_ids(products).groupBy(F.upper(F.trim("product_id")).alias("_norm")).agg(
+        F.min("product_id").alias("near_match")
+    )
+    return unknown.join(normalized, F.upper(F.trim(unknown["product_id"])) == normalized["_norm"], "left").drop("_norm")
+
+
 def unknown_product_activity(events: DataFrame, products: DataFrame) -> DataFrame:
     """Activity of event product ids missing from the catalog, with a likely match after fixing case and spaces."""
     purchase = is_type(PURCHASE)
@@ -156,10 +170,7 @@ def unknown_product_activity(events: DataFrame, products: DataFrame) -> DataFram
         F.max("event_timestamp").alias("last_seen"),
     )
     unknown = activity.join(catalog_ids(products), "product_id", "left_anti")
-    normalized = catalog_ids(products).groupBy(F.upper(F.trim("product_id")).alias("_norm")).agg(
-        F.min("product_id").alias("near_match")
-    )
-    return unknown.join(normalized, F.upper(F.trim(unknown["product_id"])) == normalized["_norm"], "left").select(
+    return _with_near_match(unknown, products).select(
         "product_id",
         "events",
         "purchases",
@@ -175,6 +186,51 @@ def drop_repeated_events(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS).dropDuplicates()
 
 
+def curate_events(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Repaired, distinct event rows with ``reason``, the first rule that a row still breaks.
+
+    Event types lose outer spaces and capitals if that makes them known ones.
+    Product ids missing from the catalog become the catalog id that differs in case
+    and outer spaces only.  Rows equal in all columns after that are one row.
+    """
+    plain = F.lower(F.trim("event_type"))
+    event_type = F.when(plain.isin(list(EVENT_TYPES)), plain).otherwise(F.col("event_type"))
+    unknown = events.where("product_id is not null").select("product_id").distinct().join(catalog_ids(products), "product_id", "left_anti")
+    repairs = _with_near_match(unknown, products).where("near_match is not null")
+    repaired = (
+        events.select(*EVENT_COLUMNS).withColumn("event_type", event_type)
+        .join(repairs, "product_id", "left")
+        .withColumn("product_id", F.coalesce("near_match", "product_id"))
+    )
+    reason = F.coalesce(*(F.when(broken, F.lit(rule)) for rule, broken in _row_rules().items()))
+    return drop_repeated_events(repaired).withColumn("reason", reason)
+
+
+CURATE_EVENTS_SQL = """
+WITH n AS (SELECT upper(trim(product_id, ' ')) AS k, MIN(product_id) AS near FROM products WHERE product_id IS NOT NULL GROUP BY 1),
+r AS (
+  SELECT DISTINCT event_id, event_timestamp,
+    CASE WHEN lower(trim(event_type, ' ')) IN ('product_view', 'add_to_cart', 'add_to_cart_failure', 'purchase',
+      'submit_review', 'return_item') THEN lower(trim(event_type, ' ')) ELSE event_type END AS event_type,
+    user_id, session_id,
+    CASE WHEN e.product_id IN (SELECT product_id FROM products WHERE product_id IS NOT NULL) THEN e.product_id
+      ELSE COALESCE(n.near, e.product_id) END AS product_id,
+    on_sale, sale_price, quantity, rating, source
+  FROM live_events e LEFT JOIN n ON upper(trim(e.product_id, ' ')) = n.k
+), k AS (
+  SELECT *, COALESCE(event_type IN ('product_view', 'add_to_cart', 'add_to_cart_failure', 'purchase', 'submit_review',
+    'return_item'), false) AS known, event_type IN ('add_to_cart', 'purchase', 'return_item') AS priced FROM r
+)
+SELECT * EXCLUDE (known, priced), CASE
+  WHEN NOT known THEN 'unknown_event_type'
+  WHEN event_id IS NULL OR event_timestamp IS NULL OR user_id IS NULL OR session_id IS NULL OR product_id IS NULL THEN 'missing_key'
+  WHEN (sale_price IS NULL) = priced OR sale_price <= 0 THEN 'price_rule'
+  WHEN quantity IS NULL OR (event_type IN ('add_to_cart', 'purchase') AND quantity NOT BETWEEN 1 AND 3)
+    OR (event_type = 'return_item' AND quantity <> -1) OR (NOT priced AND quantity <> 1) THEN 'quantity_rule'
+  WHEN (event_type = 'submit_review') = (rating IS NULL) OR rating NOT BETWEEN 1 AND 5 THEN 'rating_rule' END AS reason
+FROM k
+"""
+
 VALIDATE_EVENTS_SQL = """
 WITH e AS (
   SELECT *, COALESCE(event_type IN ('product_view', 'add_to_cart', 'add_to_cart_failure', 'purchase',

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import behaviour, pricing, quality
+from shoplens.operators import baskets, behaviour, customers, pricing, quality
 from shoplens.plans.context import job_context
 from shoplens.schemas import EVENT_COLUMNS
 
@@ -128,6 +128,32 @@ def drop_repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctx.warehouse.read("clean_events").select(*EVENT_COLUMNS)
 
 
+def curate_event_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the repaired log's clean rows, and the rejected ones with their reason, to tables of their own; return both."""
+    ctx = job_context(spark, data_dir, "curate_event_log", warehouse_dir)
+    curated = ctx.warehouse.stage(quality.curate_events(ctx.events, ctx.products), "curated_events")
+    clean = curated.where("reason is null").drop("reason").withColumn("event_date", F.to_date("event_timestamp"))
+    ctx.warehouse.write_full(clean.hint("rebalance", "event_date"), "clean_events", partition_by=["event_date"])
+    ctx.warehouse.write_full(curated.where("reason is not null"), "rejected_events")
+    return curated
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought in one order, with counts, confidence and lift."""
+    ctx = _ctx(spark, data_dir, "bought_together")
+    return baskets.bought_together(ctx.events, lambda held: ctx.warehouse.stage(held, "orders"))
+
+
+def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase revenue per traffic channel by first visit, last visit and all visits."""
+    return customers.channel_attribution(_ctx(spark, data_dir, "channel_attribution").events)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returning customers and revenue to date per week of first purchase."""
+    return customers.cohort_retention(_ctx(spark, data_dir, "cohort_retention").events)
+
+
 def returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product with returns: matched returns, return rate, refunds and mean lag."""
     return behaviour.returns_summary(_ctx(spark, data_dir, "returns_summary").events)
