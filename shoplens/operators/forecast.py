@@ -191,7 +191,41 @@ def fit_ar(remainder: np.ndarray, max_order: int = MAX_AR_ORDER) -> tuple[np.nda
     return best[1], best[2]
 
 
-def _fit_one(keys: list[str], step: str, min_season_cycles: int, max_order: int):
+def level_shifts(y: np.ndarray, period: int, most: int) -> np.ndarray:
+    """What lifts every value of a series to its latest level.
+
+    Up to ``most`` lasting steps are searched for beside trend and season, the one
+    that explains most first.  A step counts when it lowers the Bayesian information
+    criterion clearly and at least a week (or a season) of values follows it.
+    """
+    n, after = len(y), max(period, 7)
+    lift = np.zeros(n)
+    columns = [np.ones(n), np.arange(n) / n]
+    if period and n >= 2 * period:
+        columns += [(np.arange(n) % period == p).astype(float) for p in range(1, period)]
+    before = np.tril(np.ones((n, n)), -1).T[:, 1 : n - after + 1]  # column c is 1 before day c + 1
+    steps: list[int] = []
+    while len(steps) < most and before.shape[1] and n > len(columns) + 3:
+        basis, _ = np.linalg.qr(np.column_stack(columns))
+        rest = y - basis @ (basis.T @ y)
+        error = float(rest @ rest)
+        if error <= 1e-9 * max(1.0, float(y @ y)):
+            break
+        free = before - basis @ (basis.T @ before)
+        size = (free**2).sum(axis=0)
+        gain = np.where(size > 1e-6, (rest @ free) ** 2 / np.maximum(size, 1e-6), 0)
+        best = int(gain.argmax())
+        if n * np.log(error / max(error - gain[best], 1e-12 * error)) < 4 * np.log(n):
+            break
+        steps.append(best)
+        columns.append(before[:, best])
+    if steps:
+        weights, *_ = np.linalg.lstsq(np.column_stack(columns), y, rcond=None)
+        lift = -before[:, steps] @ weights[-len(steps) :]
+    return lift
+
+
+def _fit_one(keys: list[str], step: str, min_season_cycles: int, max_order: int, most_shifts: int):
     step_delta = pd.Timedelta(days=1) if step == "day" else pd.Timedelta(hours=1)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -206,6 +240,8 @@ def _fit_one(keys: list[str], step: str, min_season_cycles: int, max_order: int)
             mean = float(np.mean(y)) if n else 0.0
             row.update(period=0, intercept=mean, slope=0.0, seasonal=[], ar=[], tail=[], sigma=0.0, method="mean")
             return pd.DataFrame([row])
+        if most_shifts:
+            y = y + level_shifts(y, 7 if step == "day" else 24, most_shifts)
         b, a = np.polyfit(t, y, 1) if np.ptp(t) > 0 else (0.0, float(np.mean(y)))
         trend = a + b * t
         if step == "day":
@@ -254,11 +290,14 @@ def fit_models(
     keys: Sequence[str] = (),
     min_season_cycles: int = 2,
     max_order: int = MAX_AR_ORDER,
+    most_shifts: int = 0,
 ) -> DataFrame:
     """One parameter row per series of a regular series frame (see :func:`regularize`).
 
     A season needs ``min_season_cycles`` full cycles; ``max_order`` is the
-    longest lag that the autoregressive part may use.
+    longest lag that the autoregressive part may use.  With ``most_shifts``, so
+    many lasting changes of level are taken out first and forecasts follow the
+    latest level.
     """
     keys = _keys(keys)
     key_fields = [series.schema[k] for k in keys]
@@ -271,7 +310,7 @@ def fit_models(
     # Its hash partitioning on the series keys already satisfies the
     # grouping, so no second shuffle follows.
     spread = rows.repartition(python_slots(series), *by)
-    return spread.groupBy(*by).applyInPandas(_fit_one(keys, step, min_season_cycles, max_order), schema)
+    return spread.groupBy(*by).applyInPandas(_fit_one(keys, step, min_season_cycles, max_order, most_shifts), schema)
 
 
 def python_slots(df: DataFrame) -> int:

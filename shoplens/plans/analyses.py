@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import baskets, behaviour, customers, pricing, quality
+from shoplens.operators import baskets, behaviour, customers, pricing, quality, recommend
 from shoplens.plans.context import job_context
 from shoplens.schemas import EVENT_COLUMNS
 
@@ -154,6 +154,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(_ctx(spark, data_dir, "cohort_retention").events)
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products in stock for every shopper that they have not bought yet."""
+    ctx = _ctx(spark, data_dir, "product_recommendations")
+    return recommend.product_recommendations(ctx.events, ctx.products, ctx.warehouse.stage)
+
+
 def returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product with returns: matched returns, return rate, refunds and mean lag."""
     return behaviour.returns_summary(_ctx(spark, data_dir, "returns_summary").events)

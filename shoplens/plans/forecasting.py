@@ -7,17 +7,22 @@ jobs use the whole series unless ``finished_only`` leaves out its newest day or
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import forecast as fc
 from shoplens.operators.revenue import daily_revenue, daily_revenue_by_category, daily_revenue_by_product, hourly_revenue
 from shoplens.plans.context import JobContext, job_context
+from shoplens.schemas import FORECAST_SCHEMA
 
 DAILY_HORIZON = 30
 HOURLY_HORIZON = 24
 BACKTEST_ORIGINS = 28
 BACKTEST_HORIZON = 7
+# Lasting changes of level that a nightly model may take out of its history.
+MOST_SHIFTS = 3
 
 
 def regular_daily(events: DataFrame) -> DataFrame:
@@ -154,6 +159,70 @@ def product_daily_forecast(
     )
 
 
+def finished_days(events: DataFrame, products: DataFrame, ctx: JobContext) -> tuple[DataFrame, dt.date | None]:
+    """Regular daily revenue of the shop and every category up to the day before the newest, and that newest day.
+
+    The newest day may still fill up.  Rows of the shop have the scope ``shop`` and an empty ``series_id``.
+    """
+    sold = ctx.warehouse.stage(daily_revenue_by_category(events, products).where("sale_date is not null"), "category_days")
+    newest = sold.agg(F.max("sale_date")).first()[0]
+    cents = F.sum(F.round(F.col("total_revenue") * 100).cast("decimal(38,0)"))
+    shop = sold.groupBy("sale_date").agg((cents / 100).cast("double").alias("total_revenue"))
+    series = shop.select(F.lit("shop").alias("scope"), F.lit("").alias("series_id"), "sale_date", "total_revenue").unionByName(
+        sold.where("category is not null").select(F.lit("category").alias("scope"), F.col("category").alias("series_id"), "sale_date", "total_revenue")
+    )
+    finished = series.where(F.col("sale_date") < F.lit(newest))
+    # An empty amount on the last finished day makes every series reach it.
+    last = F.date_sub(F.lit(newest), 1).alias("sale_date")
+    ends = finished.select("scope", "series_id").distinct().select("*", last, F.lit(0.0).alias("total_revenue"))
+    return fc.regularize(finished.unionByName(ends), "sale_date", "total_revenue", "day", ["scope", "series_id"]), newest
+
+
+def nightly_forecast_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Retrain shop and category revenue on finished days and forecast 30 days beside the previous outlook.
+
+    One model per series replaces the one before.  The forecasts are added to those
+    of earlier runs, from which ``previous_forecast`` takes the latest for each day.
+    """
+    ctx = job_context(spark, data_dir, "nightly_forecast_run", warehouse_dir)
+    regular, newest = finished_days(ctx.events, ctx.products, ctx)
+    keys = ["scope", "series_id"]
+    models = fc.fit_models(
+        ctx.warehouse.stage(regular, "finished_days"), "sale_date", "total_revenue", "day", keys, most_shifts=MOST_SHIFTS
+    ).withColumn("trained_at", F.current_timestamp())
+    models = ctx.warehouse.write_full(models, "model_nightly_revenue")
+    earlier = ctx.forecasts
+    own = ctx.warehouse.read("revenue_forecasts", FORECAST_SCHEMA) if ctx.warehouse.exists("revenue_forecasts") else None
+    earlier = earlier if own is None else earlier.unionByName(own)
+    new = ctx.warehouse.stage(
+        fc.forecast(models, "day", DAILY_HORIZON, keys)
+        .select(
+            F.lit("revenue_daily").alias("model_name"),
+            F.when(F.col("scope") == "category", F.col("series_id")).alias("series_id"),
+            F.lit(models.agg(F.max("trained_at")).first()[0]).cast("timestamp").alias("trained_at"),
+            F.col("ts").alias("forecast_ts"),
+            "forecast",
+            "lower_bound",
+            "upper_bound",
+        ),
+        "new_forecasts",
+    )
+    previous = (
+        earlier.where("model_name = 'revenue_daily'")
+        .groupBy(F.col("series_id").alias("_series"), F.col("forecast_ts").alias("_ts"))
+        .agg(F.max(F.struct("trained_at", "forecast"))["forecast"].alias("previous_forecast"))
+    )
+    same = F.col("series_id").eqNullSafe(F.col("_series")) & (F.col("forecast_ts") == F.col("_ts"))
+    result = ctx.warehouse.stage(
+        new.join(previous, same, "left").select(
+            "series_id", F.to_date("forecast_ts").alias("forecast_date"), "forecast", "lower_bound", "upper_bound", "previous_forecast"
+        ),
+        "outlook",
+    )
+    ctx.warehouse.write_full(new if own is None else own.unionByName(new), "revenue_forecasts")
+    return result
+
+
 def actual_revenue_series(events: DataFrame, products: DataFrame) -> DataFrame:
     """``(model_name, series_id, bucket, actual)`` of every series the stored forecasts may name."""
     shop_daily = regular_daily(events).select(
