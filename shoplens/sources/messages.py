@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shoplens.schemas import EVENT_COLUMNS
 
@@ -123,6 +124,12 @@ def good_messages(messages: DataFrame, data: str = "data") -> DataFrame:
     )
 
 
+def first_copies(messages: DataFrame, *ahead: Column) -> DataFrame:
+    """One row per ``message_id``: the copy published first, after those for which ``ahead`` sorts lower."""
+    order = Window.partitionBy("message_id").orderBy(*ahead, "publish_time", "data")
+    return messages.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
+
+
 def good_events(decoded: DataFrame) -> DataFrame:
     """Decoded messages that are good events, with their message id and publish time."""
     return decoded.where(F.col("reason").isNull()).select("message_id", "publish_time", *EVENT_COLUMNS)
