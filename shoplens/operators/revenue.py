@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import (
@@ -75,25 +75,29 @@ def daily_revenue_by_product(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_revenue_by_category(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue per UTC day and catalog category.
+def _category_cents(events: DataFrame, products: DataFrame, bucket: Column) -> DataFrame:
+    """Revenue in cents per bucket and catalog category.
 
     A purchase takes its product's category only when the catalog rows of
     that id agree on one non-null category; otherwise it falls into the null
-    category.  Purchases are first reduced to one row per (day, product), so
+    category.  Purchases are first reduced to one row per (bucket, product), so
     the catalog join sees no hot-product skew.
     """
-    per_product = (
-        purchases(events)
-        .groupBy(event_date().alias("sale_date"), "product_id")
-        .agg(F.sum(line_revenue_cents()).alias("_cents"))
-    )
+    per_product = purchases(events).groupBy(bucket, "product_id").agg(F.sum(line_revenue_cents()).alias("cents"))
     categories = catalog_attributes(products, "category")
-    return (
-        per_product.join(categories, "product_id", "left")
-        .groupBy("sale_date", "category")
-        .agg(cents_to_amount(F.sum("_cents")).alias("total_revenue"))
-    )
+    buckets = [c for c in per_product.columns if c not in ("product_id", "cents")]
+    return per_product.join(categories, "product_id", "left").groupBy(*buckets, "category").agg(F.sum("cents").alias("cents"))
+
+
+def daily_revenue_by_category(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per UTC day and catalog category; see :func:`_category_cents` for products without one."""
+    totals = _category_cents(events, products, event_date().alias("sale_date"))
+    return totals.select("sale_date", "category", cents_to_amount("cents").alias("total_revenue"))
+
+
+def hourly_category_cents(events: DataFrame, products: DataFrame) -> DataFrame:
+    """``sale_hour, category, cents``: the parts that all revenue series add up from."""
+    return _category_cents(events, products, event_hour().alias("sale_hour"))
 
 
 # DuckDB statements that state the same results over the stored tables.

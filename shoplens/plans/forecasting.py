@@ -12,8 +12,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions import cents_to_amount
 from shoplens.operators import forecast as fc
-from shoplens.operators.revenue import daily_revenue, daily_revenue_by_category, daily_revenue_by_product, hourly_revenue
+from shoplens.operators.revenue import (
+    daily_revenue,
+    daily_revenue_by_category,
+    daily_revenue_by_product,
+    hourly_category_cents,
+    hourly_revenue,
+)
 from shoplens.plans.context import JobContext, job_context
 from shoplens.schemas import FORECAST_SCHEMA
 
@@ -223,27 +230,26 @@ def nightly_forecast_run(spark: SparkSession, data_dir: str, warehouse_dir: str
     return result
 
 
-def actual_revenue_series(events: DataFrame, products: DataFrame) -> DataFrame:
-    """``(model_name, series_id, bucket, actual)`` of every series the stored forecasts may name."""
-    shop_daily = regular_daily(events).select(
-        F.lit("revenue_daily").alias("model_name"),
-        F.lit(None).cast("string").alias("series_id"),
-        F.col("sale_date").cast("timestamp").alias("bucket"),
-        F.col("total_revenue").alias("actual"),
-    )
-    by_category = regular_by_category(events, products).select(
-        F.lit("revenue_daily").alias("model_name"),
-        F.col("category").alias("series_id"),
-        F.col("sale_date").cast("timestamp").alias("bucket"),
-        F.col("total_revenue").alias("actual"),
-    )
-    shop_hourly = regular_hourly(events).select(
-        F.lit("revenue_hourly").alias("model_name"),
-        F.lit(None).cast("string").alias("series_id"),
-        F.col("sale_hour").alias("bucket"),
-        F.col("total_revenue").alias("actual"),
+def actual_revenue_series(events: DataFrame, products: DataFrame, stage=lambda df: df) -> DataFrame:
+    """``(model_name, series_id, bucket, actual)`` of every series the stored forecasts may name.
+
+    ``stage`` may store the hourly revenue per category, from which all series are summed.
+    """
+    sold = stage(hourly_category_cents(events, products).where("sale_hour is not null"))
+
+    def series(rows: DataFrame, model: str, bucket, step: str, keys: list[str]) -> DataFrame:
+        totals = rows.groupBy(bucket.alias("bucket"), *keys).agg(cents_to_amount(F.sum("cents")).alias("actual"))
+        name = F.col(keys[0]) if keys else F.lit(None).cast("string")
+        return fc.regularize(totals, "bucket", "actual", step, keys).select(
+            F.lit(model).alias("model_name"), name.alias("series_id"), F.col("bucket").cast("timestamp").alias("bucket"), "actual"
+        )
+
+    day, hour = F.to_date("sale_hour"), F.col("sale_hour")
+    return (
+        series(sold, "revenue_daily", day, "day", [])
+        .unionByName(series(sold.where("category is not null"), "revenue_daily", day, "day", ["category"]))
+        .unionByName(series(sold, "revenue_hourly", hour, "hour", []))
     )
-    return shop_daily.unionByName(by_category).unionByName(shop_hourly)
 
 
 def forecast_errors_of(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
@@ -276,16 +282,20 @@ def accuracy_of(errors: DataFrame) -> DataFrame:
     )
 
 
+def _actuals(ctx: JobContext) -> DataFrame:
+    return actual_revenue_series(ctx.events, ctx.products, lambda sold: ctx.warehouse.stage(sold, "hourly_category_revenue"))
+
+
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored forecast beside the actual revenue of its bucket, with its error."""
     ctx = job_context(spark, data_dir, "forecast_errors")
-    return forecast_errors_of(ctx.forecasts, actual_revenue_series(ctx.events, ctx.products))
+    return forecast_errors_of(ctx.forecasts, _actuals(ctx))
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE and MAPE of the stored forecasts per model and series."""
     ctx = job_context(spark, data_dir, "forecast_accuracy")
-    return accuracy_of(forecast_errors_of(ctx.forecasts, actual_revenue_series(ctx.events, ctx.products)))
+    return accuracy_of(forecast_errors_of(ctx.forecasts, _actuals(ctx)))
 
 
 _ACTUALS_SQL = """

@@ -8,10 +8,13 @@ inferred: the fixed catalog schema is applied on read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.schemas import PRODUCT_COLUMNS, PRODUCT_SCHEMA
+from shoplens.sources.tables import replace_file
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -42,11 +45,15 @@ def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_products_csv(products: DataFrame, path: str) -> None:
-    """Replace the catalog CSV at ``path`` with one part file holding a header and every row.
+    """Write the catalog as one CSV file at ``path``, with a header and every row.
 
     A single file is by nature written by one task; the catalog is one row
-    per product, orders of magnitude below the event log.
+    per product, orders of magnitude below the event log.  Spark writes into a
+    folder beside ``path``, and the finished file then takes the place of an earlier one.
     """
     in_stock = F.when(F.col("in_stock"), F.lit("True")).when(~F.col("in_stock"), F.lit("False"))
     rows = products.select(*[in_stock.alias(c) if c == "in_stock" else F.col(c) for c in PRODUCT_COLUMNS])
-    rows.coalesce(1).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    folder = f"{path}.parts-{uuid.uuid4().hex}"
+    # Without its one partition an empty catalog would have no file and no header.
+    rows.repartition(1).write.options(**_CSV_OPTIONS).csv(folder)
+    replace_file(products.sparkSession, folder, ".csv", path)

@@ -103,6 +103,19 @@ def _create(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
+def replace_file(spark: SparkSession, folder: str, ending: str, path: str) -> None:
+    """Move the one file of ``folder`` with that ending to ``path`` and remove the folder, which the caller has just written."""
+    fs, hadoop_folder = _located(spark, folder)
+    (name,) = [n for n in _names_in(spark, folder) if n.endswith(ending)]
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    options[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    target = fs.makeQualified(hadoop.Path(path))
+    files = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(hadoop.Path(f"{folder}/{name}")), target, options)
+    fs.delete(hadoop_folder, True)
+
+
 class Warehouse:
     """Derived tables stored as Parquet folders under one root path."""
 

@@ -32,14 +32,15 @@ def test_catalog_csv_round_trip_keeps_every_value(spark, odd):
     catalog = products.unionByName(odd_rows)
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "catalog")
     write_products_csv(catalog, path)
-    parts = [f for f in os.listdir(path) if f.endswith(".csv")]
-    assert len(parts) == 1
-    with open(os.path.join(path, parts[0]), encoding="utf-8") as fh:
+    with open(path, encoding="utf-8") as fh:
         assert fh.readline().rstrip("\n") == ",".join(PRODUCT_COLUMNS)
         body = fh.read()
     assert "True" in body and "true" not in body.replace("True", "")
+    write_products_csv(catalog.limit(0), path)
+    assert read_products_csv(spark, path).count() == 0
     write_products_csv(catalog, path)
     _same_multiset(read_products_csv(spark, path), catalog)
+    assert [f for f in os.listdir(os.path.dirname(path)) if not f.startswith(".")] == ["catalog"]
 
 
 def test_catalog_load_replaces_table_and_missing_file_fails(spark, sf001):
