@@ -85,6 +85,14 @@ def _fit(x: np.ndarray, y: np.ndarray, epochs: int) -> tuple[float, np.ndarray,
     return float(bias[0]), weights, vectors
 
 
+def _texts_with(found: list[np.ndarray], size: int) -> np.ndarray:
+    """Number of texts that hold each term, counted some texts at a time."""
+    counts = np.zeros(size, np.int64)
+    for first in range(0, len(found), BATCH):
+        counts += np.bincount(np.concatenate(found[first : first + BATCH]), minlength=size)
+    return counts
+
+
 def _telling_pairs(found: list[np.ndarray], y: np.ndarray, everywhere: np.ndarray) -> np.ndarray:
     """Terms of pairs that are toxic more often, or more seldom, than either term leads to expect."""
     terms = np.argsort(-everywhere, kind="stable")[:PAIRED_TERMS]
@@ -140,8 +148,7 @@ def train_toxicity_model(
     found = [np.frombuffer(r.terms, np.int32) for r in rows]
     del rows
     size = 1 << HASH_BITS
-    everywhere = np.bincount(np.concatenate(found), minlength=size)
-    toxic = np.bincount(np.concatenate([f for f, label in zip(found, y) if label] or [found[0][:0]]), minlength=size)
+    everywhere, toxic = _texts_with(found, size), _texts_with([f for f, label in zip(found, y) if label], size)
     share = y.mean()
     surprise = np.abs(toxic - everywhere * share) / np.sqrt(everywhere * share * (1 - share) + 0.25)
     surprise[(everywhere < 4) | (surprise < LEAST_SURPRISE)] = 0
