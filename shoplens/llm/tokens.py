@@ -18,7 +18,7 @@ from shoplens.llm.worker_cache import worker_cache
 
 END_OF_TEXT = 1
 # Words whose ids one Python worker keeps.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'"
 # Up to here letters are never composed, and each is written in one way.
 LAST_LATIN = "\u024f"
@@ -63,7 +63,7 @@ class WordTokenizer:
         # Tasks already run in parallel.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.added = [token["content"].encode() for token in json.loads(vocabulary)["added_tokens"]]
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.marks = np.zeros(128, np.uint32)
         for mark in PUNCTUATION:
