@@ -158,10 +158,20 @@ def _likely_links(rows: DataFrame, percent: int) -> DataFrame:
     ).where("rows > 1")
     meetings = stage(meetings, "ngram-meetings")
 
-    few = meetings.where(F.col("rows") <= PAIRED_ROWS)
-    a, b = (few.select("block", F.col("doc_id").alias(x), F.col("n_shingles").alias(f"{x}_size")) for x in "ab")
+    many = meetings.where((F.col("rows") > PAIRED_ROWS) & (F.col("doc_id") != F.col("first")))
+    many = stage(many.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct(), "ngram-crowds")
+    crowds = connected_components(many).select(F.col("node").alias("doc_id"), F.col("component").alias("crowd"))
+
+    few = stage(meetings.where(F.col("rows") <= PAIRED_ROWS).join(crowds, "doc_id", "left"), "ngram-pairing")
+    a, b = (
+        few.select("block", F.col("doc_id").alias(x), F.col("n_shingles").alias(f"{x}_size"), F.col("crowd").alias(f"{x}_crowd"))
+        for x in "ab"
+    )
     in_size = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
-    pairs = a.join(b, "block").where((F.col("a") < F.col("b")) & in_size).drop("block").distinct()
+    # Rows of one crowd are in one group already.
+    apart = F.coalesce(F.col("a_crowd") != F.col("b_crowd"), F.lit(True))
+    pairs = a.join(b, "block").where((F.col("a") < F.col("b")) & in_size & apart)
+    pairs = pairs.select("a", "b", "a_size", "b_size").distinct()
     for x in "ab":
         pairs = pairs.join(rows.select(F.col("doc_id").alias(x), F.col("parity").alias(f"{x}_parity")), x)
 
@@ -174,10 +184,7 @@ def _likely_links(rows: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(kept)
 
     order = "a", "b", "a_size", "b_size", "a_parity", "b_parity"
-    many = meetings.where((F.col("rows") > PAIRED_ROWS) & (F.col("doc_id") != F.col("first")))
-    return pairs.select(*order).mapInArrow(may_link, "a long, b long").unionByName(
-        many.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    )
+    return pairs.select(*order).mapInArrow(may_link, "a long, b long").unionByName(many)
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
