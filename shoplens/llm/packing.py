@@ -22,6 +22,8 @@ from shoplens.llm.wordhash import text_blocks
 # Pieces of one packing task, and sequences it keeps open.
 TASK_PIECES = 100_000
 OPEN_SEQUENCES = 16_384
+# Text that a worker tokenises at once; arrays of several times that size stand beside it.
+TOKENISED_BYTES = 512 << 10
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -66,7 +68,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int) -> DataFr
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = worker_tokenizer(vocabulary)
-        for texts in text_blocks(batches):
+        for texts in text_blocks(batches, TOKENISED_BYTES):
             rows = [
                 (doc_id, at // size, at // 4, len(ids := data[at : at + size]) // 4, zlib.crc32(ids))
                 for doc_id, data in zip(texts.ids.to_pylist(), tokenizer.encode(texts))

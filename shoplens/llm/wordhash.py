@@ -64,8 +64,8 @@ class Texts:
         return len(self.cuts) - 1
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Texts]:
-    """Cut batches of (id, text) into blocks of about ``BLOCK_BYTES``; a null text is empty."""
+def text_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[Texts]:
+    """Cut batches of (id, text) into blocks of about ``size`` bytes; a null text is empty."""
     for batch in batches:
         texts = batch.column(1).cast(pa.large_string()).fill_null("")
         if not len(texts):
@@ -74,7 +74,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Texts]:
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
         row = 0
         while row < len(texts):
-            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
+            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
             cuts = offsets[row : end + 1]
             yield Texts(batch.column(0).slice(row, end - row), data[cuts[0] : cuts[-1]], cuts - cuts[0])
             row = end
