@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import baskets, behaviour, customers, pricing, quality, recommend
 from shoplens.plans.context import job_context
-from shoplens.schemas import EVENT_COLUMNS
+from shoplens.schemas import ADD_TO_CART, EVENT_COLUMNS, PURCHASE, RETURN_ITEM
 
 
 def _ctx(spark: SparkSession, data_dir: str, name: str):
     return job_context(spark, data_dir, name)
 
 
+def _staged_events(spark: SparkSession, data_dir: str, name: str, *event_types: str) -> DataFrame:
+    """Events of these types, written apart: matching in time reads both sides several times."""
+    ctx = _ctx(spark, data_dir, name)
+    return ctx.warehouse.stage(ctx.events.where(F.col("event_type").isin(*event_types)), "events")
+
+
 def sales_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that viewed, also carted and also purchased, with the step rates."""
     return behaviour.sales_funnel(_ctx(spark, data_dir, "sales_funnel").events)
@@ -46,12 +52,12 @@ def cart_abandonment_by_category(spark: SparkSession, data_dir: str) -> DataFram
 
 def recovered_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases linked to the same user's latest earlier abandoned cart of the product."""
-    return behaviour.recovered_carts(_ctx(spark, data_dir, "recovered_carts").events)
+    return behaviour.recovered_carts(_staged_events(spark, data_dir, "recovered_carts", ADD_TO_CART, PURCHASE))
 
 
 def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns linked to the user's latest earlier purchase of the product, with lag and refund."""
-    return behaviour.match_returns(_ctx(spark, data_dir, "match_returns").events)
+    return behaviour.match_returns(_staged_events(spark, data_dir, "match_returns", RETURN_ITEM, PURCHASE))
 
 
 def out_of_stock_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +168,7 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product with returns: matched returns, return rate, refunds and mean lag."""
-    return behaviour.returns_summary(_ctx(spark, data_dir, "returns_summary").events)
+    return behaviour.returns_summary(_staged_events(spark, data_dir, "returns_summary", RETURN_ITEM, PURCHASE))
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,8 +194,9 @@ def category_health_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplens.operators import products as product_ops
 
     ctx = _ctx(spark, data_dir, "category_health_rollup")
-    kpis = ctx.warehouse.stage(product_ops.product_kpis(ctx.events, ctx.products), "kpis")
-    metrics = ctx.warehouse.stage(product_ops.health_metrics(kpis, ctx.events, carry=["category"]), "metrics")
+    sales = ctx.warehouse.stage(product_ops.product_sales(ctx.events), "sales")
+    kpis = ctx.warehouse.stage(product_ops.kpis_of_sales(sales, ctx.products), "kpis")
+    metrics = ctx.warehouse.stage(product_ops.health_metrics(kpis, sales, carry=["category"]), "metrics")
     scored = product_ops.product_health_score(
         metrics, carry=["category"], stage=lambda ranks: ctx.warehouse.stage(ranks, "health_ranks")
     )

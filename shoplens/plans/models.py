@@ -82,16 +82,19 @@ def build_hourly_revenue(ctx: JobContext, events: DataFrame | None = None) -> Da
     return read_hourly(ctx)
 
 
-def build_product_kpis(ctx: JobContext, events: DataFrame | None = None) -> DataFrame:
-    """Write product KPIs over ``events`` (default: the stored log) and return the table."""
-    events = ctx.events if events is None else events
-    return ctx.warehouse.write_full(product_ops.product_kpis(events, ctx.products), "product_kpis")
+def stage_product_sales(ctx: JobContext, events: DataFrame) -> DataFrame:
+    """Sales, views and returns per product, from which both product KPIs and health scores are built."""
+    return ctx.warehouse.stage(product_ops.product_sales(events), "product_sales")
+
 
+def build_product_kpis(ctx: JobContext, sales: DataFrame) -> DataFrame:
+    """Write product KPIs over the aggregates ``sales`` and return the table."""
+    return ctx.warehouse.write_full(product_ops.kpis_of_sales(sales, ctx.products), "product_kpis")
 
-def build_product_health_score(ctx: JobContext, kpis: DataFrame, events: DataFrame | None = None) -> DataFrame:
+
+def build_product_health_score(ctx: JobContext, kpis: DataFrame, sales: DataFrame) -> DataFrame:
     """Score from this run's stored KPIs; the metrics are staged before ranking."""
-    events = ctx.events if events is None else events
-    metrics = ctx.warehouse.stage(product_ops.health_metrics(kpis, events), "health_metrics")
+    metrics = ctx.warehouse.stage(product_ops.health_metrics(kpis, sales), "health_metrics")
     scored = product_ops.product_health_score(metrics, stage=lambda ranks: ctx.warehouse.stage(ranks, "health_ranks"))
     stored = ctx.warehouse.write_full(scored, "product_health_score")
     return stored.orderBy(F.desc("health_score"))
@@ -105,10 +108,11 @@ def build_trending_score(ctx: JobContext, events: DataFrame | None = None) -> Da
 
 def rebuild_product_tables(ctx: JobContext, events: DataFrame) -> dict[str, int]:
     """Replace product_kpis, product_health_score (from this run's KPIs) and trending_score."""
-    kpis = build_product_kpis(ctx, events)
+    sales = stage_product_sales(ctx, events)
+    kpis = build_product_kpis(ctx, sales)
     return {
         "product_kpis": kpis.count(),
-        "product_health_score": build_product_health_score(ctx, kpis, events).count(),
+        "product_health_score": build_product_health_score(ctx, kpis, sales).count(),
         "trending_score": build_trending_score(ctx, events).count(),
     }
 
@@ -125,13 +129,15 @@ def hourly_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def product_kpis(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write and return lifetime KPIs of every catalog row."""
-    return build_product_kpis(job_context(spark, data_dir, "product_kpis", warehouse_dir))
+    ctx = job_context(spark, data_dir, "product_kpis", warehouse_dir)
+    return build_product_kpis(ctx, product_ops.product_sales(ctx.events))
 
 
 def product_health_score(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write product KPIs, then the health score built from them, best first."""
     ctx = job_context(spark, data_dir, "product_health_score", warehouse_dir)
-    return build_product_health_score(ctx, build_product_kpis(ctx))
+    sales = stage_product_sales(ctx, ctx.events)
+    return build_product_health_score(ctx, build_product_kpis(ctx, sales), sales)
 
 
 def trending_score(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
