@@ -143,6 +143,52 @@ def price_drops(events: DataFrame, products: DataFrame, min_drop: float = 0.1) -
     )
 
 
+def price_drop_impact(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales in the week before and after every price drop, set against the rest of the category.
+
+    ``category_growth`` is how the other products of the category fared between the two
+    weeks, and ``extra_revenue`` what the product sold beyond that growth.  Both are null
+    without a category, without earlier sales in it, or when the two weeks reach beyond
+    the shop's first or last day of sale.
+
+    A drop looks up its fourteen days in daily totals, so sales never meet all drops.
+    ``events`` are read several times: pass purchases written apart.
+    """
+    day, cent_sum = F.col("sale_date"), F.coalesce(F.sum(line_revenue_cents()), F.lit(0))
+    sales = (
+        events.where(is_type(PURCHASE) & F.col("event_timestamp").isNotNull())
+        .groupBy("product_id", event_date().alias("sale_date"))
+        .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"), cent_sum.alias("cents"))
+    )
+    categories = catalog_attributes(products, "category")
+    category_sales = sales.join(categories, "product_id").groupBy("category", "sale_date").agg(F.sum("cents").alias("category_cents"))
+    drops = price_drops(events, products).select("product_id", "drop_date").join(categories, "product_id", "left")
+    days = drops.select("*", F.explode(F.sequence(F.lit(-7), F.lit(6))).alias("offset")).withColumn("sale_date", F.date_add("drop_date", F.col("offset")))
+    days = days.join(sales, ["product_id", "sale_date"], "left").join(category_sales, ["category", "sale_date"], "left")
+
+    def total(column: str, later: bool):
+        in_week = F.col("offset") >= 0 if later else F.col("offset") < 0
+        return F.coalesce(F.sum(F.when(in_week, F.col(column))), F.lit(0))
+
+    weeks = days.groupBy("product_id", "drop_date", "category").agg(
+        *(total(c, later).alias(f"{c}_{when}") for c in ("units", "cents", "category_cents") for when, later in (("before", False), ("after", True)))
+    )
+    first, last = (sales.select(edge(day)).scalar() for edge in (F.min, F.max))
+    covered = (F.date_sub("drop_date", 7) >= first) & (F.date_add("drop_date", 6) <= last)
+    growth = safe_divide(F.col("category_cents_after") - F.col("cents_after"), F.col("category_cents_before") - F.col("cents_before"))
+    extra = F.col("cents_after") - F.col("cents_before") * F.col("category_growth")
+    return weeks.withColumn("category_growth", F.when(covered & F.col("category").isNotNull(), growth)).select(
+        "product_id",
+        "drop_date",
+        F.col("units_before").cast("long").alias("units_before"),
+        F.col("units_after").cast("long").alias("units_after"),
+        cents_to_amount("cents_before").alias("revenue_before"),
+        cents_to_amount("cents_after").alias("revenue_after"),
+        "category_growth",
+        cents_to_amount(F.round(extra)).alias("extra_revenue"),
+    )
+
+
 DISCOUNT_EFFECTIVENESS_SQL = """
 WITH c AS (
   SELECT product_id,
@@ -209,3 +255,34 @@ SELECT l.product_id, drop_date, previous_date, pc / 100.0 AS previous_min_price,
 FROM l LEFT JOIN c ON l.product_id = c.product_id
 WHERE previous_date IS NOT NULL AND mc * 100 <= pc * 90
 """
+
+PRICE_DROP_IMPACT_SQL = """
+WITH c AS (
+  SELECT product_id, CASE WHEN MIN(category) = MAX(category) THEN MIN(category) END AS category
+  FROM products WHERE product_id IS NOT NULL GROUP BY 1
+), s AS (
+  SELECT e.product_id, c.category, CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE) AS d, quantity AS q, sale_price,
+    CAST(ROUND(sale_price * 100) AS BIGINT) * quantity AS r
+  FROM live_events e LEFT JOIN c ON e.product_id = c.product_id WHERE event_type = 'purchase' AND event_timestamp IS NOT NULL
+), low AS (
+  SELECT product_id, category, d, MIN(CAST(ROUND(sale_price * 100) AS BIGINT)) AS mc FROM s
+  WHERE product_id IS NOT NULL AND sale_price IS NOT NULL GROUP BY 1, 2, 3
+), drops AS (
+  SELECT * FROM low QUALIFY mc * 100 <= 90 * LAG(mc) OVER (PARTITION BY product_id ORDER BY d)
+), own AS (
+  SELECT a.product_id, a.category, a.d,
+    COALESCE(SUM(q) FILTER (WHERE s.d < a.d), 0) AS ub, COALESCE(SUM(q) FILTER (WHERE s.d >= a.d), 0) AS ua,
+    COALESCE(SUM(r) FILTER (WHERE s.d < a.d), 0) AS rb, COALESCE(SUM(r) FILTER (WHERE s.d >= a.d), 0) AS ra
+  FROM drops a LEFT JOIN s ON s.product_id = a.product_id AND s.d BETWEEN a.d - 7 AND a.d + 6 GROUP BY 1, 2, 3
+), others AS (
+  SELECT a.product_id, a.d, SUM(r) FILTER (WHERE s.d < a.d) AS b, COALESCE(SUM(r) FILTER (WHERE s.d >= a.d), 0) AS a
+  FROM drops a JOIN s ON s.category = a.category AND s.product_id <> a.product_id AND s.d BETWEEN a.d - 7 AND a.d + 6 GROUP BY 1, 2
+), g AS (
+  SELECT own.*, CASE WHEN own.d - 7 >= (SELECT MIN(d) FROM s) AND own.d + 6 <= (SELECT MAX(d) FROM s)
+    THEN o.a / NULLIF(o.b, 0) END AS growth
+  FROM own LEFT JOIN others o ON o.product_id = own.product_id AND o.d = own.d
+)
+SELECT product_id, d AS drop_date, CAST(ub AS BIGINT) AS units_before, CAST(ua AS BIGINT) AS units_after,
+  rb / 100.0 AS revenue_before, ra / 100.0 AS revenue_after, growth AS category_growth,
+  ROUND(ra - rb * growth) / 100.0 AS extra_revenue FROM g
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import baskets, behaviour, customers, pricing, quality, recommend
+from shoplens.operators import baskets, behaviour, customers, pricing, quality, recommend, settlement, shared_ids
 from shoplens.plans.context import job_context
 from shoplens.schemas import ADD_TO_CART, EVENT_COLUMNS, PURCHASE, RETURN_ITEM
 
@@ -99,6 +99,23 @@ def price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.price_drops(ctx.events, ctx.products)
 
 
+def price_drop_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales in the week before and after every price drop, set against the rest of the category."""
+    ctx = _ctx(spark, data_dir, "price_drop_impact")
+    return pricing.price_drop_impact(_staged_events(spark, data_dir, "purchases", PURCHASE), ctx.products)
+
+
+def settle_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross revenue, refunds and net revenue per day of sale, each returned unit charged to its sale."""
+    return settlement.settle_returns(_ctx(spark, data_dir, "settle_returns").events)
+
+
+def split_shared_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue per distinct catalog product, told apart by price where ids are shared."""
+    ctx = _ctx(spark, data_dir, "split_shared_product_ids")
+    return shared_ids.split_shared_product_ids(ctx.events, ctx.products)
+
+
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of event rows breaking each data rule."""
     ctx = _ctx(spark, data_dir, "validate_events")
