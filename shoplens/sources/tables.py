@@ -220,9 +220,12 @@ class Warehouse:
         partition_col: str,
         schema: T.StructType,
         note: str = "",
+        replaced: DataFrame | None = None,
     ) -> DataFrame:
         """Replace rows whose ``key`` appears in ``updates`` and insert the rest.
 
+        ``replaced`` holds further keys whose rows go, with or without an update.
+
         Writes a new version of the table, so it suits tables of moderate size, such
         as one row per day or hour.  Keys compare null-safely, so a null bucket is
         a key like any other.  ``updates`` is used more than once: stage it first
@@ -231,7 +234,10 @@ class Warehouse:
         merged = updates.select(*schema.names)
         if self.exists(name):
             kept = self.read(name, schema)
-            keys = updates.select(*key).distinct()
+            keys = updates.select(*key)
+            if replaced is not None:
+                keys = keys.unionByName(replaced.select(*key))
+            keys = keys.distinct()
             same = reduce(and_, (kept[k].eqNullSafe(keys[k]) for k in key))
             merged = kept.join(keys, same, "left_anti").select(*schema.names).unionByName(merged)
         self.write_full(merged, name, [partition_col], one_file_per_partition=True, note=note)

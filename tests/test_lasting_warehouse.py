@@ -110,3 +110,29 @@ def test_events_without_a_time_are_emitted_once(spark, warehouse_dir):
         stream_revenue.start_event_dedup(stream, f"{warehouse_dir}/sink", f"{warehouse_dir}/checkpoint").awaitTermination()
     ids = [r.event_id for r in spark.read.parquet(f"{warehouse_dir}/sink").collect()]
     assert sorted(ids) == ["a", "b", "x1", "x2", "x3"]
+
+
+def test_withdrawn_messages_leave_no_trace(spark, sf0001, warehouse_dir, monkeypatch):
+    loads.catch_up_runs(spark, sf0001, warehouse_dir)
+    ctx = job_context(spark, sf0001, "state", warehouse_dir)
+    before, ingested = dict(stored_daily(ctx)), IngestTables(ctx.warehouse)
+    day = ctx.messages.select(F.min(F.to_date("publish_time"))).first()[0]
+    bad = {r[0] for r in ingested.events().where(F.to_date("publish_time") == day).select("message_id").collect()}
+    for owner, name in [(Warehouse, "stage"), (loads, "refresh"), (models, "rebuild_product_tables")]:
+
+        def stopped(*args, **kwargs):
+            raise RuntimeError("stopped for this test")
+
+        with monkeypatch.context() as m, pytest.raises(RuntimeError):
+            m.setattr(owner, name, stopped)
+            loads.withdraw_bad_load(spark, sf0001, warehouse_dir)
+    for _ in range(2):
+        report = loads.withdraw_bad_load(spark, sf0001, warehouse_dir).collect()
+        after = dict(stored_daily(ctx))
+        assert stored_daily(ctx) == want_daily(ctx) and after != before
+        assert {r.sale_date: (r.revenue_before, r.revenue_after) for r in report} == {d: (v, after.get(d)) for d, v in before.items()}
+        loads.hourly_refresh_run(spark, sf0001, warehouse_dir)  # meets all messages again
+    left = {r[0] for r in ingested.events().select("message_id").collect()}
+    assert bad and left and not bad & left
+    kpis = models.product_ops.product_kpis(models.all_events(ctx), ctx.products)
+    assert ctx.warehouse.read("product_kpis").exceptAll(kpis).isEmpty()
