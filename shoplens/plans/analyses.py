@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import baskets, behaviour, customers, pricing, quality, recommend, settlement, shared_ids
+from shoplens.operators import baskets, behaviour, customer_value, customers, outages, pricing, quality, recommend, settlement, shared_ids
 from shoplens.plans.context import job_context
 from shoplens.schemas import ADD_TO_CART, EVENT_COLUMNS, PURCHASE, RETURN_ITEM
 
@@ -183,6 +183,17 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.product_recommendations(ctx.events, ctx.products, ctx.warehouse.stage)
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's chance of buying in the next 30 days, and the revenue to expect."""
+    ctx = _ctx(spark, data_dir, "customer_value_forecast")
+    return customer_value.customer_value_forecast(ctx.events, ctx.warehouse.stage)
+
+
+def find_traffic_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of hours in which a traffic channel lay far below its usual traffic."""
+    return outages.find_traffic_outages(_ctx(spark, data_dir, "find_traffic_outages").events)
+
+
 def returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product with returns: matched returns, return rate, refunds and mean lag."""
     return behaviour.returns_summary(_staged_events(spark, data_dir, "returns_summary", RETURN_ITEM, PURCHASE))
