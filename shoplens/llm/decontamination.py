@@ -4,11 +4,15 @@ A text is a sequence of words.  Its fingerprints are hashes of ``GRAM`` words in
 a row, of which only the smallest in every ``window - GRAM + 1`` neighbours is
 kept.  Two texts that share ``window`` words in a row share such a minimum, so
 joining on kept fingerprints misses no shared passage.  Each hit is then extended
-word by word, and only spans of at least ``window`` equal words count.
+to all windows around it, and only those with the same words as a benchmark window count.
 
 The benchmark is the small side: its fingerprints are broadcast in blocks of a
 fixed number of rows, so a larger benchmark takes more passes, not more memory.
 Documents are read where they lie; only hits are shuffled.
+
+Many documents may hold a passage that many items share.  Equal windows of all items
+are one row with the name of their set of items, so such a document meets each window
+once, and the items are looked up once per document and set.
 """
 
 from __future__ import annotations
@@ -18,10 +22,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import stage
+from shoplens.llm.storage import broadcast_if_small, stage
 
 GRAM = 4
-# Benchmark fingerprints that one pass sends to every executor (about 200 bytes each).
+# Benchmark fingerprints that one pass sends to every executor (8 bytes each).
 BLOCK_ROWS = 200_000
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -75,51 +79,48 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return words.where(F.size("words") > 0).groupBy("words").agg(F.collect_set("item_id").alias("items"))
 
 
-def _around(window: int) -> list[Column]:
-    """A fingerprint's words with all that a shared passage around it may cover, and its place therein."""
-    margin = window - GRAM
-    return [
-        F.slice("words", F.greatest(F.col("at") - margin, F.lit(0)) + 1, window + margin).alias("around"),
-        F.least("at", F.lit(margin)).alias("place"),
-    ]
+def _set_name() -> Column:
+    """A name for the set of items in ``items``."""
+    return F.md5(F.to_json(F.struct(F.array_sort("items").alias("items"))))
 
 
-def _long_hits(documents: DataFrame, fingerprints: DataFrame, window: int) -> DataFrame:
-    """Spans of at least ``window`` words shared with the benchmark, and a first row per document."""
+def _item_windows(items: DataFrame, window: int) -> DataFrame:
+    """Every distinct window of the benchmark with all its ``items``."""
+    starts = F.sequence(F.lit(1), F.size("words") - window + 1)
+    return (
+        items.select("items", F.explode(F.transform(starts, lambda i: F.slice("words", i, window))).alias("item_words"))
+        .groupBy("item_words")
+        .agg(F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+        .select(F.xxhash64("item_words").alias("item_key"), "item_words", "items", _set_name().alias("set_name"))
+    )
 
-    def same(back: Column) -> Column:
-        start, item_start = F.col("place") - back, F.col("item_place") - back
-        here = F.slice("around", F.greatest(start, F.lit(0)) + 1, window)
-        there = F.slice("item_around", F.greatest(item_start, F.lit(0)) + 1, window)
-        return (start >= 0) & (item_start >= 0) & (F.size(here) == window) & (here == there)
 
+def _long_hits(documents: DataFrame, keys: DataFrame, item_windows: DataFrame, window: int) -> DataFrame:
+    """Windows shared with the benchmark, and at least one row per document."""
+    margin, size = window - GRAM, F.size("words")
+    starts = F.sequence(F.greatest(F.col("at") - margin, F.lit(0)), F.least("at", size - window))
+    around = F.transform(starts, lambda i: F.struct(i.alias("start"), F.slice("words", i + 1, window).alias("here")))
     # Whole word arrays must not leave this step: a long document has many hits.
-    hits = (
+    windows = (
         _fingerprints(documents, window)
-        .join(F.broadcast(fingerprints), "key", "left")
-        .where(F.col("first") | F.col("items").isNotNull())
-        .select("doc_id", F.size("words").alias("n_words"), "first", "at", *_around(window), "item_around", "item_place", "items")
-        .withColumn("steps", F.filter(F.sequence(F.lit(0), F.lit(window - GRAM)), same))
+        .join(F.broadcast(keys.withColumn("known", F.lit(True))), "key", "left")
+        .where(F.col("first") | F.col("known"))
+        .select("doc_id", size.cast("long").alias("n_words"), F.when(F.col("known"), around).alias("around"))
+        .select("doc_id", "n_words", F.inline_outer("around"))
+        # A document's row without a window matches nothing; its own key keeps such rows apart.
+        .withColumn("here_key", F.when(F.col("here").isNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("here")))
     )
-    found = F.coalesce(F.size("steps") > 0, F.lit(False)) & F.col("items").isNotNull()
-    return hits.select(
-        "doc_id",
-        F.col("n_words").cast("long").alias("n_words"),
-        F.when(
-            found,
-            F.struct(
-                (F.col("at") - F.array_max("steps")).alias("start"),
-                (F.col("at") - F.array_min("steps") + window).alias("end"),
-            ),
-        ).alias("span"),
-        F.when(found, F.col("items")).alias("items"),
+    same = (F.col("here_key") == F.col("item_key")) & (F.col("here") == F.col("item_words"))
+    span = F.struct("start", (F.col("start") + window).alias("end"))
+    return windows.join(broadcast_if_small(item_windows.drop("items"), BLOCK_ROWS), same, "left").select(
+        "doc_id", "n_words", F.when(F.col("set_name").isNotNull(), span).alias("span"), "set_name"
     )
 
 
 def _short_hits(documents: DataFrame, short_items: DataFrame, lengths: list[int]) -> DataFrame:
     """Occurrences of items shorter than a window, each found as a whole."""
     keyed = short_items.select(
-        F.size("words").alias("length"), F.xxhash64("words").alias("key"), F.col("words").alias("item_words"), "items"
+        F.size("words").alias("length"), F.xxhash64("words").alias("key"), F.col("words").alias("item_words"), "set_name"
     )
     places = (
         documents.select("doc_id", "words", F.posexplode("words").alias("at", "word"))
@@ -134,7 +135,7 @@ def _short_hits(documents: DataFrame, short_items: DataFrame, lengths: list[int]
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
             F.struct(F.col("at").alias("start"), (F.col("at") + F.col("length")).alias("end")).alias("span"),
-            "items",
+            "set_name",
         )
     )
 
@@ -182,22 +183,22 @@ def benchmark_overlap(
         raise ValueError(f"window must be over {GRAM} words")
     items = stage(_items(benchmark), "benchmark-items")
     long_items = items.where(F.size("words") >= window)
-    around, place = _around(window)
-    fingerprints = stage(
-        _fingerprints(long_items, window).select("key", "items", around.alias("item_around"), place.alias("item_place")),
-        "benchmark-fingerprints",
-    )
+    keys = stage(_fingerprints(long_items, window).select("key").distinct(), "benchmark-fingerprints")
+    item_windows = stage(_item_windows(long_items, window), "benchmark-windows")
     texts = documents.select("doc_id", word_array(F.col("text")).alias("words"))
-    hits = [_long_hits(texts, block, window) for block in _in_blocks(fingerprints, BLOCK_ROWS)]
+    hits = [_long_hits(texts, block, item_windows, window) for block in _in_blocks(keys, BLOCK_ROWS)]
 
-    short = items.where(F.size("words") < window).withColumn("key", F.xxhash64("words"))
+    short = items.where(F.size("words") < window).select("*", F.xxhash64("words").alias("key"), _set_name().alias("set_name"))
     lengths = [row[0] for row in short.select(F.size("words")).distinct().collect()]
     if lengths:
         hits += [_short_hits(texts, block.drop("key"), lengths) for block in _in_blocks(short, BLOCK_ROWS)]
 
+    found = stage(reduce(DataFrame.unionByName, hits), "benchmark-hits")
+    sets = item_windows.select("set_name", "items").unionByName(short.select("set_name", "items")).dropDuplicates(["set_name"])
+    named = found.where("set_name is not null").select("doc_id", "set_name").distinct().join(sets, "set_name").select("doc_id", "items")
     n_hit = F.col("n_hit")
     return (
-        reduce(DataFrame.unionByName, hits)
+        found.drop("set_name").unionByName(named, allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
             F.max("n_words").alias("n_words"),

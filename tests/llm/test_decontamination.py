@@ -66,3 +66,12 @@ def test_empty_tables(spark, make_documents):
     assert rows == {1: (4, 3, []), None: (0, 0, [])}
     assert benchmark_overlap(documents, items.limit(0)).where("n_hit > 0").count() == 0
     assert benchmark_overlap(documents.limit(0), items).count() == 0
+
+
+def test_many_items_share_a_passage_with_many_documents(spark, make_documents):
+    rng = random.Random(9)
+    shared = random_text(rng, 40)
+    rows = [(i, f"{random_text(rng, rng.randrange(30))} {shared} {random_text(rng, 30)}") for i in range(60)]
+    items = [(i, f"{random_text(rng, 20)} {shared} {random_text(rng, rng.randrange(20))}") for i in range(50)]
+    got = benchmark_overlap(make_documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in got} == expected(rows, items)
