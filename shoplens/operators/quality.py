@@ -68,25 +68,33 @@ def _row_rules() -> dict[str, Column]:
 
 
 def validate_events(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Counts of event rows breaking each data rule (eight rules, always all present)."""
-    per_product = events.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("_rows")
+    """Counts of event rows breaking each data rule (eight rules, always all present).
+
+    One scan sums up each product's broken rules; those few rows then meet the catalog.
+    Only the distinct event ids need a scan of their own, of that column alone.
+    """
+    rules = _row_rules()
+    per_product = events.groupBy("product_id").agg(
+        *(F.count_if(broken).alias(rule) for rule, broken in rules.items()),
+        F.count("event_id").alias("_ids"),
+        F.count("product_id").alias("_rows"),
     )
-    unknown = per_product.join(catalog_ids(products), "product_id", "left_anti").select(
-        F.coalesce(F.sum("_rows"), F.lit(0))
-    ).scalar()
+    catalog = catalog_ids(products).withColumn("_listed", F.lit(True))
     distinct_ids = events.select(F.count_distinct("event_id")).scalar()
     catalog_ids_repeated = products.select(
         F.count("product_id") - F.count_distinct("product_id")
     ).scalar()
 
-    counts = events.agg(
-        *(F.count_if(broken).alias(rule) for rule, broken in _row_rules().items()),
-        F.count("event_id").alias("_ids"),
+    def total(column: str | Column) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    counts = per_product.join(catalog, "product_id", "left").agg(
+        *(total(rule).alias(rule) for rule in rules),
+        total("_ids").alias("_ids"),
+        total(F.when(F.col("_listed").isNull(), F.col("_rows"))).alias("unknown_product"),
     ).select(
         "*",
         (F.col("_ids") - distinct_ids).alias("repeated_event_id"),
-        unknown.alias("unknown_product"),
         catalog_ids_repeated.alias("repeated_catalog_id"),
     )
     return _rules_to_rows(
