@@ -10,16 +10,18 @@ from shoplens.functions import event_hour
 
 # An hour is suspicious at up to this share of its usual traffic.
 LOW_SHARE = 0.5
-# Standard deviations of a random count by which a run of such hours must fall short.
-DEVIATIONS = 5.0
+# Standard deviations of the channel's traffic by which a run of such hours must fall short.
+DEVIATIONS = 4.0
+# Half of all squared deviations of a normal variable lie below this share of its variance.
+MEDIAN_OF_SQUARES = 0.455
 
 
 def find_traffic_outages(events: DataFrame) -> DataFrame:
     """Unbroken runs of hours in which a channel's traffic lies far below what is usual.
 
     Usual is the channel's median for that hour of the week, silent hours included.  A
-    run is reported if it also falls short by more than chance explains, so a quiet
-    channel needs a longer silence than a busy one.  The hour in which a channel first
+    run is reported if it also falls short by more than the channel's usual ups and
+    downs explain, so a quiet or restless channel needs a longer silence than others.  The hour in which a channel first
     appears and the log's last hour are not complete and do not count.
 
     Events are summed per channel and hour first; all else works on those few rows.
@@ -33,6 +35,9 @@ def find_traffic_outages(events: DataFrame) -> DataFrame:
     same_hour = Window.partitionBy("source", F.dayofweek("hour"), F.hour("hour"))
     by_time = Window.partitionBy("source").orderBy("hour")
     usual = traffic.withColumn("usual", F.percentile("events", F.lit(0.5)).over(same_hour))
+    # Variance as a multiple of the mean; 1 for visitors who come one by one, more for bursts.
+    swing = F.percentile(F.pow(F.col("events") - F.col("usual"), 2) / F.nullif(F.col("usual"), F.lit(0.0)), F.lit(0.5))
+    usual = usual.withColumn("swing", F.greatest(swing.over(Window.partitionBy("source")) / MEDIAN_OF_SQUARES, F.lit(1.0)))
     low = (F.col("usual") > 0) & (F.col("events") <= LOW_SHARE * F.col("usual"))
     # Hours of one run have equally many usual hours before them.
     runs = usual.withColumn("low", low).withColumn("run", F.count_if(~F.col("low")).over(by_time))
@@ -45,7 +50,8 @@ def find_traffic_outages(events: DataFrame) -> DataFrame:
             (F.max("hour") + one_hour).alias("end_hour"),
             F.sum("events").alias("events"),
             F.sum("usual").alias("expected_events"),
+            F.max("swing").alias("swing"),
         )
-        .where(missing >= DEVIATIONS * F.sqrt("expected_events"))
-        .drop("run")
+        .where(missing >= DEVIATIONS * F.sqrt(F.col("swing") * F.col("expected_events")))
+        .drop("run", "swing")
     )
