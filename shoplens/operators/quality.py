@@ -9,6 +9,8 @@ row against the catalog.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ from shoplens.schemas import (
 # Catalog ids look like SKU-<three characters>-<upper-case hex digits>.
 PRODUCT_ID_PATTERN = r"(?s)^SKU-.{3}-[0-9A-F]+\z"
 
+# Event rows that one task compares with each other.
+TASK_EVENTS = 250_000
+# Repaired product ids up to which every executor gets them all.
+BROADCAST_IDS = 500_000
+
 
 def _flag(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
@@ -189,29 +196,44 @@ def unknown_product_activity(events: DataFrame, products: DataFrame) -> DataFram
     )
 
 
-def drop_repeated_events(events: DataFrame) -> DataFrame:
-    """One copy of each distinct event row (all 11 columns, nulls equal); differing rows all stay."""
-    return events.select(*EVENT_COLUMNS).dropDuplicates()
+def drop_repeated_events(events: DataFrame, n_events: int | None = None) -> DataFrame:
+    """One copy of each distinct event row (all 11 columns, nulls equal); differing rows all stay.
 
+    Rows are dealt to as many tasks as their number calls for, so a longer log takes
+    more tasks and not more memory in each.  ``n_events`` saves counting them.
+    """
+    tasks = -(-(events.count() if n_events is None else n_events) // TASK_EVENTS)
+    tasks = max(tasks, int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Grouping treats 0.0 and -0.0 as one price, so rows are dealt by the other columns.
+    dealt_by = [c for c in EVENT_COLUMNS if c != "sale_price"]
+    return events.select(*EVENT_COLUMNS).repartition(tasks, *dealt_by).dropDuplicates()
 
-def curate_events(events: DataFrame, products: DataFrame) -> DataFrame:
+
+def curate_events(
+    events: DataFrame, products: DataFrame, stage: Callable[[DataFrame, str], DataFrame] = lambda df, name: df
+) -> DataFrame:
     """Repaired, distinct event rows with ``reason``, the first rule that a row still breaks.
 
     Event types lose outer spaces and capitals if that makes them known ones.
     Product ids missing from the catalog become the catalog id that differs in case
     and outer spaces only.  Rows equal in all columns after that are one row.
+
+    ``stage`` stores the repaired ids, which are counted before they are joined: sent
+    to all executors, they spare the log a shuffle by product.
     """
     plain = F.lower(F.trim("event_type"))
     event_type = F.when(plain.isin(list(EVENT_TYPES)), plain).otherwise(F.col("event_type"))
     unknown = events.where("product_id is not null").select("product_id").distinct().join(catalog_ids(products), "product_id", "left_anti")
-    repairs = _with_near_match(unknown, products).where("near_match is not null")
+    repairs = stage(_with_near_match(unknown, products).where("near_match is not null"), "repaired_ids")
+    if repairs.count() <= BROADCAST_IDS:
+        repairs = F.broadcast(repairs)
     repaired = (
         events.select(*EVENT_COLUMNS).withColumn("event_type", event_type)
         .join(repairs, "product_id", "left")
         .withColumn("product_id", F.coalesce("near_match", "product_id"))
     )
     reason = F.coalesce(*(F.when(broken, F.lit(rule)) for rule, broken in _row_rules().items()))
-    return drop_repeated_events(repaired).withColumn("reason", reason)
+    return drop_repeated_events(repaired, events.count()).withColumn("reason", reason)
 
 
 CURATE_EVENTS_SQL = """

@@ -154,7 +154,7 @@ def drop_repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_event_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the repaired log's clean rows, and the rejected ones with their reason, to tables of their own; return both."""
     ctx = job_context(spark, data_dir, "curate_event_log", warehouse_dir)
-    curated = ctx.warehouse.stage(quality.curate_events(ctx.events, ctx.products), "curated_events")
+    curated = ctx.warehouse.stage(quality.curate_events(ctx.events, ctx.products, ctx.warehouse.stage), "curated_events")
     clean = curated.where("reason is null").drop("reason").withColumn("event_date", F.to_date("event_timestamp"))
     ctx.warehouse.write_full(clean.hint("rebalance", "event_date"), "clean_events", partition_by=["event_date"])
     ctx.warehouse.write_full(curated.where("reason is not null"), "rejected_events")

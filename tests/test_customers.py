@@ -1,6 +1,7 @@
 """Customer reports, baskets and log curation against their DuckDB statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import baskets, customers, quality
 from shoplens.plans import analyses
@@ -37,6 +38,18 @@ def test_curating_the_clean_table_changes_nothing(spark, odd):
     assert again.drop("reason").exceptAll(clean).isEmpty() and clean.exceptAll(again.drop("reason")).isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_ids", [0, 500_000])
+def test_a_longer_log_takes_more_tasks_to_curate(spark, odd, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(quality, "BROADCAST_IDS", broadcast_ids)
+    events, products = read_events(spark, odd), read_products(spark, odd)
+    want = quality.curate_events(events, products)
+    n = want.count()
+    monkeypatch.setattr(quality, "TASK_EVENTS", n // 100)
+    got = quality.curate_events(events, products)
+    assert got.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < n / 20
+    assert got.exceptAll(want).isEmpty() and got.count() == n
+
+
 def test_a_visit_without_channel_is_still_a_visit(spark):
     # Two sessions made up for this test: the first has no channel, and a purchase follows the second.
     rows = [("u", "s1", None, "2026-01-01", "product_view", None), ("u", "s2", "Ads", "2026-01-02", "purchase", 10.0)]
