@@ -22,7 +22,7 @@ star per cluster rather than its pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +46,8 @@ SPARSE_COLUMN = 16
 CUTS = 8
 
 _TABLE = word_table(WHITESPACE, lower=True)
-_ROW_SCHEMA = pa.schema(
-    [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("ngrams_hash", pa.int64()), ("blocks", pa.list_(pa.int64()))]
-    + [("parity", pa.binary())]
-)
+# What tells rows apart that repeat a document's id.
+_ROW = ["doc_id", "n_shingles", "ngrams_hash"]
 
 
 def ngram_sets(texts: Texts, n: int) -> list[np.ndarray]:
@@ -108,7 +106,8 @@ def _block_hashes(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
             many = np.add.reduceat((~filled).astype(np.int64), first_part) > spare[rows]
             if cut == CUTS - 1:
                 filled |= np.repeat(many, count)
-            hashes = mix(totals ^ label).view(np.int64)
+            # 48 bits hardly ever agree by chance, and take less room on their way to one another.
+            hashes = (mix(totals ^ label) >> np.uint64(16)).view(np.int64)
             for i, row in enumerate(rows):
                 here = slice(first_part[i], first_part[i] + count[i])
                 found[row].append(hashes[here][filled[here]])
@@ -130,28 +129,44 @@ def _least_difference(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)))).sum())
 
 
-def _matrix_rows(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: number of n-grams, a hash of them all, hashes of its column blocks, and parities."""
+def _per_row(documents: DataFrame, n: int, column: str, kind: str, values: Callable[[list[np.ndarray]], pa.Array]) -> DataFrame:
+    """Per document: number of n-grams, a hash of them all, and a column of what ``values`` makes of the sets."""
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_blocks(batches):
             sets = ngram_sets(texts, n)
             whole = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
-            blocks = _block_hashes(sets, percent)
-            offsets = np.concatenate(([0], np.cumsum([len(b) for b in blocks]))).astype(np.int32)
-            values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(blocks)))
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            parity = pa.array([_parity(s) for s in sets], pa.binary())
-            yield pa.record_batch([texts.ids, sizes, pa.array(whole), values, parity], schema=_ROW_SCHEMA)
+            yield pa.record_batch([texts.ids, sizes, pa.array(whole), values(sets)], names=[*_ROW, column])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, "doc_id long, n_shingles long, ngrams_hash long, blocks array<long>, parity binary"
+        rows, f"doc_id long, n_shingles long, ngrams_hash long, {column} {kind}"
     )
 
 
-def _likely_links(rows: DataFrame, percent: int) -> DataFrame:
+def _matrix_rows(documents: DataFrame, n: int) -> DataFrame:
+    """Per document: number of n-grams, a hash of them all, and parities."""
+    return _per_row(documents, n, "parity", "binary", lambda sets: pa.array([_parity(s) for s in sets], pa.binary()))
+
+
+def _column_blocks(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """Per document: number of n-grams, a hash of them all, and hashes of its column blocks.
+
+    The hashes take about as much room as the texts, so they are not stored but
+    made where they are needed.
+    """
+
+    def blocks(sets: list[np.ndarray]) -> pa.Array:
+        hashes = _block_hashes(sets, percent)
+        offsets = np.concatenate(([0], np.cumsum([len(h) for h in hashes]))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(hashes)))
+
+    return _per_row(documents, n, "blocks", "array<long>", blocks)
+
+
+def _likely_links(rows: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     """Edges ``a, b`` that connect any two rows that may reach the threshold."""
-    blocks = rows.select("doc_id", "n_shingles", F.explode("blocks").alias("block"))
+    blocks = blocks.select("doc_id", "n_shingles", F.explode("blocks").alias("block"))
     block = Window.partitionBy("block")
     meetings = blocks.select(
         "*", F.count(F.lit(1)).over(block).alias("rows"), F.min("doc_id").over(block).alias("first")
@@ -243,15 +258,17 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     and link with nothing, as do rows without ``doc_id``.  Rows repeating a
     ``doc_id`` link to what any of them links to.
     """
-    rows = stage(_matrix_rows(documents, n, percent), "ngram-rows")
+    rows = stage(_matrix_rows(documents, n), "ngram-rows")
     equal = ["n_shingles", "ngrams_hash"]
-    filled = rows.where("doc_id is not null and n_shingles > 0")
+    has_ngrams = "doc_id is not null and n_shingles > 0"
+    filled = rows.where(has_ngrams)
     first = filled.groupBy(*equal).agg(F.min("doc_id").alias("first"))
     members = stage(filled.select("doc_id", *equal).join(first, equal).select("doc_id", "first", *equal), "ngram-members")
-    copies = members.where("doc_id != first").select("doc_id", *equal)
-    distinct = filled.join(broadcast_if_small(copies), ["doc_id", *equal], "left_anti")
+    copies = broadcast_if_small(members.where("doc_id != first").select(*_ROW))
+    distinct = filled.join(copies, _ROW, "left_anti")
+    blocks = _column_blocks(documents, n, percent).where(has_ngrams).join(copies, _ROW, "left_anti")
 
-    groups = connected_components(_likely_links(distinct, percent))
+    groups = connected_components(_likely_links(distinct, blocks, percent))
     grouped = members.where("doc_id = first").select("doc_id", "n_shingles").distinct()
     grouped = grouped.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "doc_id")
     size = grouped.groupBy("group").agg(

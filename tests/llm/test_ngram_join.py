@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -64,6 +65,21 @@ def test_matches_brute_force(make_documents, near_copies, monkeypatch, n, percen
     assert len({c for _, c in want.values()}) < len(want) - 50
 
 
+def test_stores_far_less_than_the_texts(spark, make_documents, monkeypatch):
+    rng = random.Random(6)
+    texts = [" ".join(f"word{rng.randrange(10_000)}" for _ in range(3000)) for _ in range(40)]
+    stored, store = [], ngram_join.stage
+
+    def stage(df, name):
+        stored.append(store(df, name))
+        return stored[-1]
+
+    monkeypatch.setattr(ngram_join, "stage", stage)
+    near_duplicates(make_documents(list(enumerate(texts)))).count()
+    sizes = [os.path.getsize(f.removeprefix("file://").removeprefix("file:")) for df in stored for f in df.inputFiles()]
+    assert sum(sizes) < sum(map(len, texts)) / 4
+
+
 def test_overlap_counts():
     rng = np.random.default_rng(1)
     rows = [np.unique(rng.integers(0, 400, 60).astype(np.uint64)) for _ in range(90)]
