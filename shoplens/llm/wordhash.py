@@ -17,8 +17,8 @@ import pyarrow as pa
 from shoplens.llm.worker_cache import worker_cache
 
 BASE = 0x9E3779B97F4A7C15
-PIECE_BYTES = 1 << 20
-BLOCK_BYTES = 2 << 20
+PIECE_BYTES = 256 << 10
+BLOCK_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:

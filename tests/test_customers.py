@@ -39,15 +39,20 @@ def test_curating_the_clean_table_changes_nothing(spark, odd):
 
 
 @pytest.mark.parametrize("broadcast_ids", [0, 500_000])
-def test_a_longer_log_takes_more_tasks_to_curate(spark, odd, monkeypatch, broadcast_ids):
+def test_a_longer_log_takes_more_tasks_to_curate(spark, monkeypatch, broadcast_ids):
     monkeypatch.setattr(quality, "BROADCAST_IDS", broadcast_ids)
-    events, products = read_events(spark, odd), read_products(spark, odd)
-    want = quality.curate_events(events, products)
-    n = want.count()
-    monkeypatch.setattr(quality, "TASK_EVENTS", n // 100)
+    monkeypatch.setattr(quality, "TASK_EVENTS", 40)
+    products = spark.range(50).selectExpr("concat('SKU-ABC-', id) as product_id")
+    # Events made up for this test: each is there twice, once with its product id misspelt.
+    events = spark.range(4000).selectExpr(
+        "cast(id div 2 as string) as event_id", "timestamp'2026-01-01' as event_timestamp", "'product_view' as event_type",
+        "'u' as user_id", "'s' as session_id", "concat(if(id % 2 = 0, 'SKU', ' sku'), '-ABC-', id div 2 % 50) as product_id",
+        "false as on_sale", "cast(null as double) as sale_price", "1L as quantity", "cast(null as long) as rating", "'Ads' as source",
+    )
+    events = spark.createDataFrame(events.collect(), events.schema)
     got = quality.curate_events(events, products)
-    assert got.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < n / 20
-    assert got.exceptAll(want).isEmpty() and got.count() == n
+    assert got.count() == 2000 and got.join(products, "product_id", "left_anti").isEmpty()
+    assert got.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 100
 
 
 def test_a_visit_without_channel_is_still_a_visit(spark):
